@@ -118,3 +118,12 @@ def test_summary_job(spark, sf_dir, out_dir):
     assert result["global"] == plan.country_city_stats(spark, sf_dir).count()
     assert result["word_cloud"] == plan.global_word_cloud(spark, sf_dir).count()
     assert len(result) == 5 and all(v is not None for v in result.values())
+
+
+def test_top_per_group(spark):
+    from tripscope.operators.relate import top_per_group
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("c", "x", 5), ("c", "a", 5), ("c", "b", 1), ("d", "z", 2)],
+                               "country string, city string, visitors long")
+    got = {r["country"]: r["city"] for r in top_per_group(df, ["country"], [F.desc("visitors"), "city"]).collect()}
+    assert got == {"c": "a", "d": "z"}

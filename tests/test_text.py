@@ -353,3 +353,12 @@ def test_profiles_differ_as_expected(spark):
     rev_row = ops.review_word_cloud(groups, occ, F.current_date()).first()
     assert (occ_row["frequency"], occ_row["sentiment"]) == (4, 1)
     assert (rev_row["frequency"], rev_row["sentiment"]) == (4, 0)
+
+
+def test_stopword_table(spark, out_dir):
+    path = f"{out_dir}/stop.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("  景区 \n\n\t\n的\n一下\n")
+    got = sorted(r["word"] for r in ops.stopword_table(spark, ["的", "了"], path).collect())
+    assert got == sorted({"的", "了", "景区", "一下"})
+    assert sorted(r["word"] for r in ops.stopword_table(spark, ["的", "的"]).collect()) == ["的"]

@@ -36,6 +36,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """The first row of each group by ``order`` (a total order; use ``.desc()``
+    columns for descending), as a ``row_number`` filter that Spark plans as a
+    per-partition group limit before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*[_col(c) for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], id_col: str = "id",
                 buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order`` (which must be a total order on

@@ -21,9 +21,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripscope.functions.numbers import mean_half_up
-from tripscope.functions.text import WHITESPACE_CLASS
+from tripscope.functions.text import WHITESPACE_CLASS, py_strip
 
 CJK = "\\x{4e00}-\\x{9fff}"
 PROFILES = ("star", "occurrence", "review")
@@ -147,6 +148,16 @@ def score_sentiment(texts: DataFrame, tokens: DataFrame, model: DataFrame,
     return distinct.join(sums, text_col, "left").select(text_col, p.alias("p"))
 
 
+def stopword_table(spark, defaults: Iterable[str], path: str | None = None) -> DataFrame:
+    """Distinct stop words: the built-in ones plus the trimmed, non-blank lines of
+    an optional text file, as a one-column ``word`` table."""
+    builtin = spark.createDataFrame([(w,) for w in defaults], T.StructType([T.StructField("word", T.StringType())]))
+    if path is None:
+        return builtin.distinct()
+    lines = spark.read.text(path).select(py_strip(F.col("value")).alias("word")).where(F.col("word") != "")
+    return builtin.unionByName(lines).distinct()
+
+
 # --------------------------------------------------------------------- aspects
 
 def tag_aspects(texts: DataFrame, lexicon: Sequence[tuple[str, str]], text_col: str = "comment") -> DataFrame:

@@ -153,3 +153,26 @@ def run_rating_reports(spark: SparkSession, clean_path: str, out_dir: str,
 def run_attraction_dimension(spark: SparkSession, clean_path: str, out_path: str) -> None:
     """Write the attraction dimension as CSV with a header."""
     write_report_csv(attraction_dimension(spark.read.parquet(clean_path)), out_path)
+
+
+def review_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: review feed rows in total, with a parsed time, and without."""
+    return reviews.parse_audit(raw_reviews(spark, data_dir))
+
+
+def rejected_review_sample(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Up to ``n`` review feed rows whose time did not parse, with the stripped time text."""
+    return reviews.rejected_sample(raw_reviews(spark, data_dir), n)
+
+
+def attraction_star_distribution(spark: SparkSession, data_dir: str, scenic_name: str | None = None) -> DataFrame:
+    """Star counts of one attraction; by default the one with the most clean
+    reviews (ties to the smaller name), chosen inside the plan."""
+    clean = clean_review_rows(spark, data_dir)
+    if scenic_name is not None:
+        picked = clean.where(F.col("scenic_name") == F.lit(scenic_name))
+    else:
+        top = (clean.groupBy("scenic_name").agg(F.count(F.lit(1)).alias("_n"))
+               .orderBy(F.desc("_n"), "scenic_name").limit(1).select("scenic_name"))
+        picked = clean.join(top, "scenic_name", "left_semi")
+    return picked.groupBy("scenic_name", "star").agg(F.count(F.lit(1)).alias("cnt"))

@@ -102,3 +102,21 @@ SELECT strftime(comment_time, '%Y-%m-%d %H:%M:%S') AS comment_time, year, month,
        translate(scenic_name, chr(9) || chr(13) || chr(10), '   ') AS scenic_name
 FROM clean
 """
+
+PARSE_AUDIT_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(review_time, '[ \t\r\n]', '', 'g'),
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(regexp_replace(review_time, '[ \t\r\n]', '', 'g'), '%Y-%m-%d%H:%M:%S')
+         END AS ts
+  FROM review_feed
+)
+SELECT count(*)::BIGINT AS total, count(ts)::BIGINT AS parsed, (count(*) - count(ts))::BIGINT AS unparsed FROM t
+"""
+
+ATTRACTION_STAR_DISTRIBUTION_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}),
+top AS (SELECT scenic_name FROM clean GROUP BY 1 ORDER BY count(*) DESC, scenic_name COLLATE "C" LIMIT 1)
+SELECT c.scenic_name, c.star, count(*)::BIGINT AS cnt FROM clean c JOIN top USING (scenic_name)
+GROUP BY 1, 2
+"""
