@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripscope.session import materialize
+
 ColumnLike = str | Column
 
 
@@ -51,7 +53,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], id_col: str = "id",
 
     Rows are range-partitioned on the order, numbered within each range, and the
     per-range counts (one small row per range) become offsets. The numbered
-    ranges are checkpointed to the shared folder first, so the counts and the
+    ranges are written to the shared folder first, so the counts and the
     offsets are taken from the same materialised partitioning.
     """
     spark = df.sparkSession
@@ -60,7 +62,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], id_col: str = "id",
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_bucket", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    local = local.checkpoint(eager=True)
+    local = materialize(local, "numbered-ranges")
     counts = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
     offsets = counts.select(
         "_bucket",

@@ -37,34 +37,90 @@ def _is_cjk_word(word: str) -> bool:
     return bool(word) and all("一" <= ch <= "鿿" for ch in word)
 
 
-def token_pattern(vocabulary: Iterable[str], profile: str = "star") -> str:
-    """The Java regex whose successive matches are a text's tokens.
-
-    Chinese (U+4E00-U+9FFF) positions take the longest vocabulary word starting
-    there, else one character; other letters, digits and ``_`` form maximal
-    runs; outside the star profile, maximal runs of other non-space characters
-    are tokens too."""
+# Vocabulary characters are renumbered into plane 16's private-use area before
+# matching (text never carries those code points in practice).
+CODE_BASE = 0x100000
+CODE_CLASS = "\\x{100000}-\\x{10fffd}"
+
+
+def _trie(words: Iterable[str]) -> str:
+    """Regex alternation of ``words`` as a prefix tree; at each node longer
+    continuations are tried before the word ending there, so a match is always
+    the longest word."""
+    root: dict = {}
+    for word in words:
+        node = root
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        alts = [ch + emit(child) for ch, child in sorted(node.items()) if ch]
+        if "" in node:
+            return "(?:" + "|".join(alts) + ")?" if alts else ""
+        return alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
+    return emit(root)
+
+
+class VocabularyCode:
+    """A vocabulary compiled for :func:`segment`.
+
+    Java regex tests a large set of CJK characters one by one, so the
+    vocabulary's characters are renumbered (with ``translate``, a hash lookup
+    per character) into a contiguous private block, first characters lowest.
+    "Does a word start here" is then a single range check, and the words form a
+    prefix-tree alternation tried only where a word can start."""
+
+    def __init__(self, vocabulary: Iterable[str]):
+        words = sorted({w for w in vocabulary if len(w) > 1 and _is_cjk_word(w)})
+        firsts = sorted({w[0] for w in words})
+        rest = sorted({ch for w in words for ch in w} - set(firsts))
+        chars = firsts + rest
+        code = {ch: chr(CODE_BASE + i) for i, ch in enumerate(chars)}
+        self.source = "".join(chars)
+        self.target = "".join(code[ch] for ch in chars)
+        self.words_pattern = ""
+        if words:
+            lo, hi = CODE_BASE, CODE_BASE + len(firsts) - 1
+            encoded = ["".join(code[ch] for ch in w) for w in words]
+            self.words_pattern = f"(?=[\\x{{{lo:x}}}-\\x{{{hi:x}}}])(?:{_trie(encoded)})"
+
+    def encode(self, text: Column) -> Column:
+        return F.translate(text, self.source, self.target) if self.source else text
+
+    def decode(self, token: Column) -> Column:
+        return F.translate(token, self.target, self.source) if self.source else token
+
+
+def token_pattern(code: VocabularyCode, profile: str = "star") -> str:
+    """The Java regex whose successive matches over an encoded text are its
+    tokens of two or more characters: the longest vocabulary word at a Chinese
+    (U+4E00-U+9FFF) position; maximal runs of other letters, digits and ``_``;
+    outside the star profile, maximal runs of other non-space characters.
+    A Chinese position where no word starts yields a one-character token, which
+    is never kept, so the scan simply moves on."""
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
-    words = sorted({w for w in vocabulary if len(w) > 1 and _is_cjk_word(w)}, key=lambda w: (-len(w), w))
-    parts = ["|".join(words)] if words else []
-    parts.append(f"[{CJK}]")
-    parts.append(f"[[\\p{{L}}\\p{{N}}_]&&[^{CJK}]]+")
+    parts = [code.words_pattern] if code.words_pattern else []
+    parts.append(f"[[\\p{{L}}\\p{{N}}_]&&[^{CJK}{CODE_CLASS}]]+")
     if profile != "star":
-        parts.append(f"[^{WHITESPACE_CLASS}\\p{{L}}\\p{{N}}_{CJK}]+")
+        parts.append(f"[^{WHITESPACE_CLASS}\\p{{L}}\\p{{N}}_{CJK}{CODE_CLASS}]+")
     return "|".join(parts)
 
 
 def segment(text: Column, vocabulary: Iterable[str], stopwords: Iterable[str],
             profile: str = "star") -> Column:
-    """Array of surviving tokens of ``text`` in order (see :func:`token_pattern`):
-    stop words, one-character tokens and, in the star profile, all-digit tokens
-    are dropped. The star profile first blanks every character that is not a
-    letter, digit, ``_`` or Chinese."""
+    """Array of surviving tokens of ``text`` in order: Chinese runs cut left to
+    right by longest vocabulary word (else one character), runs of other
+    letters, digits and ``_``, and outside the star profile runs of other
+    non-space characters; stop words, one-character tokens and, in the star
+    profile, all-digit tokens are dropped. The star profile first blanks every
+    character that is not a letter, digit, ``_`` or Chinese."""
+    code = vocabulary if isinstance(vocabulary, VocabularyCode) else VocabularyCode(vocabulary)
     source = text
     if profile == "star":
         source = F.regexp_replace(text, f"[^\\p{{L}}\\p{{N}}_{CJK}]", " ")
-    raw = F.regexp_extract_all(source, F.lit(token_pattern(vocabulary, profile)), 0)
+    raw = F.regexp_extract_all(code.encode(source), F.lit(token_pattern(code, profile)), 0)
     stop = sorted(set(stopwords))
     stop_arr = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
 
@@ -73,7 +129,7 @@ def segment(text: Column, vocabulary: Iterable[str], stopwords: Iterable[str],
         if profile == "star":
             ok = ok & ~t.rlike("\\A\\p{Nd}+\\z")
         return ok
-    return F.filter(raw, keep)
+    return F.filter(F.transform(raw, code.decode), keep)
 
 
 def tokenize(texts: DataFrame, vocabulary: Iterable[str], stopwords: Iterable[str],
@@ -117,11 +173,9 @@ def fit_sentiment_model(clean: DataFrame, tokens: DataFrame) -> DataFrame:
     words = occ.groupBy("word").agg(
         F.sum(F.col("occ") * F.col("pos_n")).cast("long").alias("pos_count"),
         F.sum(F.col("occ") * F.col("neg_n")).cast("long").alias("neg_count"))
-    totals = words.agg(F.sum("pos_count").alias("tp"), F.sum("neg_count").alias("tn"),
-                       F.count(F.lit(1)).alias("v"))
-    tp = totals.select("tp").scalar()
-    tn = totals.select("tn").scalar()
-    v = totals.select("v").scalar()
+    totals = words.agg(F.struct(F.sum("pos_count").alias("tp"), F.sum("neg_count").alias("tn"),
+                                F.count(F.lit(1)).alias("v")).alias("t")).scalar()
+    tp, tn, v = totals.getField("tp"), totals.getField("tn"), totals.getField("v")
     weighted = words.select(
         "word", "pos_count", "neg_count",
         (F.log((F.col("pos_count") + 1) / (tp + v)) - F.log((F.col("neg_count") + 1) / (tn + v)))

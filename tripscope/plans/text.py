@@ -22,6 +22,7 @@ from tripscope.operators.lookups import ranked_top
 from tripscope.plans import destinations, reviews
 from tripscope.sources.files import write_bulk_tsv, write_report_csv
 from tripscope.sources.jdbc import write_jdbc
+from tripscope.session import materialize
 from tripscope.sources.tables import read_table
 
 STOPWORDS = {
@@ -36,6 +37,49 @@ LEXICONS = {
 }
 
 
+class TextRun:
+    """Shared inputs of one text job over a set of clean reviews.
+
+    Token tables and sentiment scores feed several later steps (the model, its
+    scores, word clouds, aspect keywords), so each is computed once and
+    materialized to the shared checkpoint folder."""
+
+    def __init__(self, clean: DataFrame, vocabulary=None):
+        self.clean = clean
+        self.vocabulary = vocabulary
+        self._tokens: dict[str, DataFrame] = {}
+        self._model: DataFrame | None = None
+        self._scores: DataFrame | None = None
+        self.groups: dict[str, DataFrame] = {}
+
+    def tokens(self, profile: str) -> DataFrame:
+        if profile not in self._tokens:
+            self._tokens[profile] = materialize(profile_tokens(self.clean, profile, self.vocabulary),
+                                               f"tokens-{profile}")
+        return self._tokens[profile]
+
+    def occurrences(self, profile: str) -> DataFrame:
+        return text.word_occurrences(self.tokens(profile))
+
+    def model(self) -> DataFrame:
+        if self._model is None:
+            self._model = materialize(text.fit_sentiment_model(self.clean, self.tokens("star")), "sentiment-model")
+        return self._model
+
+    def scores(self) -> DataFrame:
+        if self._scores is None:
+            self._scores = materialize(text.score_sentiment(self.clean, self.tokens("star"), self.model()),
+                                       "sentiment-scores")
+        return self._scores
+
+    def tags(self, profile: str) -> DataFrame:
+        key = f"tags-{profile}"
+        if key not in self.groups:
+            self.groups[key] = materialize(
+                text.tag_aspects(self.clean, lexicons.lexicon_pairs(LEXICONS[profile])), key)
+        return self.groups[key]
+
+
 def _as_of(as_of: dt.date | None) -> Column:
     return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
 
@@ -64,20 +108,19 @@ def star_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.star_vote_counts(reviews.clean_review_rows(spark, data_dir))
 
 
-def sentiment_model(clean: DataFrame, vocabulary=None) -> DataFrame:
-    return text.fit_sentiment_model(clean, profile_tokens(clean, "star", vocabulary))
-
-
 def sentiment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes weights per training token, plus the prior row."""
-    return sentiment_model(reviews.clean_review_rows(spark, data_dir))
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return text.fit_sentiment_model(clean, TextRun(clean).tokens("star"))
 
 
 def sentiment_scores(clean: DataFrame, model: DataFrame | None = None) -> DataFrame:
-    """``(comment, p)`` per distinct clean review text."""
-    tokens = profile_tokens(clean, "star")
-    fitted = model if model is not None else text.fit_sentiment_model(clean, tokens)
-    return text.score_sentiment(clean, tokens, fitted)
+    """``(comment, p)`` per distinct clean review text, with a given model or one
+    fitted on the same reviews."""
+    run = TextRun(clean)
+    if model is None:
+        return text.score_sentiment(clean, run.tokens("star"), run.model())
+    return text.score_sentiment(clean, run.tokens("star"), model)
 
 
 def sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,27 +141,28 @@ def aspect_tagging(spark: SparkSession, data_dir: str, lexicon=None) -> DataFram
 
 # ------------------------------------------------------------ star profile
 
-def _star_inputs(clean: DataFrame):
-    rated = clean.where(F.col("star").isNotNull())
-    dim = reviews.attraction_dimension(clean)
-    with_ids = relate.attach_ids_by_name(rated, dim.select("scenic_name", "scenic_id"))
-    return with_ids, dim
+def _star_groups(run: TextRun) -> DataFrame:
+    """Rated clean reviews with generated ids, one row per (scenic_id, comment)
+    with row count, star sum and vote sum."""
+    if "star" not in run.groups:
+        rated = run.clean.where(F.col("star").isNotNull())
+        dim = reviews.attraction_dimension(run.clean)
+        with_ids = relate.attach_ids_by_name(rated, dim.select("scenic_name", "scenic_id"))
+        groups = text.review_groups(with_ids, ["scenic_id"], {
+            "star_sum": F.sum("star"),
+            "votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))})
+        run.groups["star"] = materialize(groups, "groups-star")
+    return run.groups["star"]
 
 
-def star_word_cloud(clean: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    with_ids, _ = _star_inputs(clean)
-    groups = text.review_groups(with_ids, ["scenic_id"],
-                                {"votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))})
-    occ = text.word_occurrences(profile_tokens(clean, "star"))
-    return text.vote_word_cloud(groups, occ, _as_of(as_of))
+def star_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    return text.vote_word_cloud(_star_groups(run), run.occurrences("star"), _as_of(as_of))
 
 
-def star_aspect_scores(clean: DataFrame) -> DataFrame:
-    with_ids, _ = _star_inputs(clean)
-    groups = text.review_groups(with_ids, ["scenic_id"], {"star_sum": F.sum("star")})
-    occ = text.word_occurrences(profile_tokens(clean, "star"))
-    tags = text.tag_aspects(clean, lexicons.lexicon_pairs(LEXICONS["star"]))
-    return text.aspect_scores_by_stars(groups, tags, occ, 10, ",")
+def star_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    return text.aspect_scores_by_stars(_star_groups(run), run.tags("star"), run.occurrences("star"), 10, ",")
 
 
 def star_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -141,8 +185,9 @@ def run_star_profile_job(spark: SparkSession, data_dir: str, out_dir: str, as_of
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     write_report_csv(reviews.attraction_dimension(clean), f"{out}/scenic_list")
-    write_report_csv(star_word_cloud(clean, as_of), f"{out}/scenic_word_cloud")
-    write_report_csv(star_aspect_scores(clean), f"{out}/scenic_aspect_analysis")
+    run = TextRun(clean)
+    write_report_csv(star_word_cloud(clean, as_of, run), f"{out}/scenic_word_cloud")
+    write_report_csv(star_aspect_scores(clean, run), f"{out}/scenic_aspect_analysis")
     if jdbc_url:
         cloud = spark.read.option("header", True).csv(f"{out}/scenic_word_cloud")
         aspects = spark.read.option("header", True).csv(f"{out}/scenic_aspect_analysis")
@@ -155,33 +200,39 @@ def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     aspect rows keyed ``scenic_id_aspect`` and word rows keyed ``scenic_id_word``."""
     out = out_dir.rstrip("/")
     clean = reviews.clean_review_rows(spark, data_dir)
+    run = TextRun(clean)
     write_bulk_tsv(reviews.review_bulk_rows(clean), f"{out}/reviews",
                    ["rowkey", "scenic_name", "comment_time", "year", "month", "day", "star", "comment"])
-    aspects = star_aspect_scores(clean).withColumn(
+    aspects = star_aspect_scores(clean, run).withColumn(
         "rowkey", F.concat_ws("_", F.col("scenic_id").cast("string"), "aspect_name"))
     write_bulk_tsv(aspects, f"{out}/aspects", ["rowkey", "scenic_id", "aspect_name", "score", "keywords"])
-    words = star_word_cloud(clean).withColumn(
+    words = star_word_cloud(clean, run=run).withColumn(
         "rowkey", F.concat_ws("_", F.col("scenic_id").cast("string"), "word"))
     write_bulk_tsv(words, f"{out}/words", ["rowkey", "scenic_id", "word", "frequency", "sentiment", "create_time"])
 
 
 # ------------------------------------------------------ occurrence profile
 
-def _occurrence_groups(clean: DataFrame, spots: DataFrame) -> DataFrame:
-    matched, _ = reviews.known_attraction_matches(clean, spots)
-    groups = text.review_groups(matched, ["scenic_id"], {})
-    return text.with_p_sum(groups, sentiment_scores(clean), default=0.5)
+def _occurrence_groups(run: TextRun, spots: DataFrame) -> DataFrame:
+    if "occurrence" not in run.groups:
+        matched, _ = reviews.known_attraction_matches(run.clean, spots)
+        groups = text.review_groups(matched, ["scenic_id"], {})
+        run.groups["occurrence"] = materialize(text.with_p_sum(groups, run.scores(), default=0.5),
+                                               "groups-occurrence")
+    return run.groups["occurrence"]
 
 
-def occurrence_word_cloud(clean: DataFrame, spots: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    occ = text.word_occurrences(profile_tokens(clean, "occurrence"))
-    return text.occurrence_word_cloud(_occurrence_groups(clean, spots), occ, _as_of(as_of))
+def occurrence_word_cloud(clean: DataFrame, spots: DataFrame, as_of: dt.date | None = None,
+                          run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    return text.occurrence_word_cloud(_occurrence_groups(run, spots), run.occurrences("occurrence"),
+                                      _as_of(as_of))
 
 
-def occurrence_aspect_scores(clean: DataFrame, spots: DataFrame) -> DataFrame:
-    occ = text.word_occurrences(profile_tokens(clean, "occurrence"))
-    tags = text.tag_aspects(clean, lexicons.lexicon_pairs(LEXICONS["occurrence"]))
-    return text.aspect_scores_from_p(_occurrence_groups(clean, spots), tags, occ, "one_to_five", 5, "、")
+def occurrence_aspect_scores(clean: DataFrame, spots: DataFrame, run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    return text.aspect_scores_from_p(_occurrence_groups(run, spots), run.tags("occurrence"),
+                                     run.occurrences("occurrence"), "one_to_five", 5, "、")
 
 
 def occurrence_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -208,33 +259,37 @@ def run_occurrence_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
     clean = reviews.clean_review_rows(spark, data_dir)
     spots = attractions if attractions is not None else read_table(spark, data_dir, "scenic_spot")
     _, misses = reviews.known_attraction_matches(clean, spots)
-    write_report_csv(occurrence_word_cloud(clean, spots, as_of), f"{out}/scenic_word_cloud")
-    write_report_csv(occurrence_aspect_scores(clean, spots), f"{out}/scenic_aspect_analysis")
+    run = TextRun(clean)
+    write_report_csv(occurrence_word_cloud(clean, spots, as_of, run), f"{out}/scenic_word_cloud")
+    write_report_csv(occurrence_aspect_scores(clean, spots, run), f"{out}/scenic_aspect_analysis")
     return int(misses.first()["unmatched"])
 
 
 # ---------------------------------------------------------- review profile
 
-def _review_groups(clean: DataFrame) -> DataFrame:
-    ids = relate.assign_dense_ids(clean, "scenic_name", "scenic_id")
-    kept = clean.where(py_strip(F.col("comment")) != "")
-    with_ids = relate.attach_ids_by_name(kept, ids)
-    groups = text.review_groups(with_ids, ["scenic_id"], {})
-    return text.with_p_sum(groups, sentiment_scores(clean), default=None)
+def _review_groups(run: TextRun) -> DataFrame:
+    if "review" not in run.groups:
+        clean = run.clean
+        ids = relate.assign_dense_ids(clean, "scenic_name", "scenic_id")
+        kept = clean.where(py_strip(F.col("comment")) != "")
+        with_ids = relate.attach_ids_by_name(kept, ids)
+        groups = text.review_groups(with_ids, ["scenic_id"], {})
+        run.groups["review"] = materialize(text.with_p_sum(groups, run.scores(), default=None), "groups-review")
+    return run.groups["review"]
 
 
-def review_word_cloud(clean: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    occ = text.word_occurrences(profile_tokens(clean, "review"))
-    cloud = text.review_word_cloud(_review_groups(clean), occ, _as_of(as_of))
+def review_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    cloud = text.review_word_cloud(_review_groups(run), run.occurrences("review"), _as_of(as_of))
     numbered = relate.number_rows(cloud, [F.col("scenic_id").asc(), F.col("frequency").desc(),
                                           F.col("word").asc()], "id")
     return numbered.select("id", "scenic_id", "word", "frequency", "sentiment", "create_time")
 
 
-def review_aspect_scores(clean: DataFrame) -> DataFrame:
-    occ = text.word_occurrences(profile_tokens(clean, "review"))
-    tags = text.tag_aspects(clean, lexicons.lexicon_pairs(LEXICONS["review"]))
-    scores = text.aspect_scores_from_p(_review_groups(clean), tags, occ, "zero_to_five", 10, "、")
+def review_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
+    run = run or TextRun(clean)
+    scores = text.aspect_scores_from_p(_review_groups(run), run.tags("review"), run.occurrences("review"),
+                                       "zero_to_five", 10, "、")
     numbered = relate.number_rows(scores, ["scenic_id", "aspect_name"], "id")
     return numbered.select("id", "scenic_id", "aspect_name", "score", "keywords")
 
@@ -254,8 +309,9 @@ def run_review_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
     """Write the review-profile word cloud and 0-5 aspect scores (with ids) as CSV."""
     out = out_dir.rstrip("/")
     clean = reviews.clean_review_rows(spark, data_dir)
-    write_report_csv(review_word_cloud(clean, as_of), f"{out}/scenic_word_cloud")
-    write_report_csv(review_aspect_scores(clean), f"{out}/scenic_aspect_analysis")
+    run = TextRun(clean)
+    write_report_csv(review_word_cloud(clean, as_of, run), f"{out}/scenic_word_cloud")
+    write_report_csv(review_aspect_scores(clean, run), f"{out}/scenic_aspect_analysis")
 
 
 # ---------------------------------------------------------------- periods
@@ -275,8 +331,7 @@ def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequency, document count and sentiment per attraction by month,
     year and all time, with city and province ids."""
     clean, matched, geo = _geo_reviews(spark, data_dir, rated_only=False)
-    occ = text.word_occurrences(profile_tokens(clean, "star"))
-    cloud = text.word_cloud_by_period(matched, occ)
+    cloud = text.word_cloud_by_period(matched, TextRun(clean).occurrences("star"))
     return cloud.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "word", "frequency",
         "doc_count", "sentiment")
@@ -286,9 +341,8 @@ def aspect_scores_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aspect score, review count, positive share and keywords per attraction by
     month, year and all time, with city and province ids."""
     clean, matched, geo = _geo_reviews(spark, data_dir, rated_only=True)
-    occ = text.word_occurrences(profile_tokens(clean, "star"))
-    tags = text.tag_aspects(clean, lexicons.lexicon_pairs(LEXICONS["star"]))
-    scores = text.aspect_scores_by_period(matched, tags, occ)
+    run = TextRun(clean)
+    scores = text.aspect_scores_by_period(matched, run.tags("star"), run.occurrences("star"))
     return scores.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "aspect_name", "score",
         "comment_count", "positive_ratio", "keywords")

@@ -50,3 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/tripscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` once as a Parquet table below the shared folder and return a
+    DataFrame reading it back.
+
+    For intermediate tables that several later steps read (a token table feeding
+    a model, its scores and word clouds): they are computed once, survive the
+    loss of executors, cut the lineage, and later plans start from columnar
+    files with statistics instead of recomputing."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
