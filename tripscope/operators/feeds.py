@@ -162,7 +162,7 @@ def union_comments(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     frames = []
     for source, (df, text_col) in feeds.items():
         require_columns(df, [text_col], source)
-        file_tag = F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 8)
+        file_tag = F.lpad(F.hex(F.xxhash64(F.col("_metadata.file_path"))), 16, "0")
         frames.append(df.where(F.col(text_col).isNotNull()).select(
             F.lit(source).alias("source"),
             F.col(text_col).alias("content"),

@@ -23,7 +23,7 @@ CLEAN_COLUMNS = ("rowkey", "scenic_name", "comment_time", "year", "month", "day"
 def feed_as_raw_reviews(feed: DataFrame) -> DataFrame:
     """Rename a review feed (spot_name, review_time, star, review_text) to the raw
     review layout and give every row a stable id from its file and row position."""
-    file_tag = F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 8)
+    file_tag = F.lpad(F.hex(F.xxhash64(F.col("_metadata.file_path"))), 16, "0")
     return feed.select(
         F.col("spot_name").alias("scenic_name"),
         F.col("review_time").alias("date"),

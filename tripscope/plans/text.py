@@ -45,7 +45,8 @@ class TextRun:
     materialized to the shared checkpoint folder."""
 
     def __init__(self, clean: DataFrame, vocabulary=None):
-        self.clean = clean
+        # The clean reviews feed tokens, tags, groups and ids; parse the feed once.
+        self.clean = materialize(clean, "clean-reviews")
         self.vocabulary = vocabulary
         self._tokens: dict[str, DataFrame] = {}
         self._model: DataFrame | None = None
