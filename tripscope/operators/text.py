@@ -350,17 +350,28 @@ def aspect_scores_from_p(groups: DataFrame, tags: DataFrame, occ: DataFrame, sca
 PERIOD_SETS = (["y", "m"], ["y"], [])
 
 
-def word_cloud_by_period(reviews: DataFrame, occ: DataFrame) -> DataFrame:
+def period_groups(reviews: DataFrame, key: str, sums: dict[str, Column]) -> DataFrame:
+    """Reviews with a time reduced to one row per (key, year ``y``, month ``m``,
+    comment) with ``n`` rows and the given sums; rows without a time are left out."""
+    timed = reviews.where(F.col("comment_time").isNotNull()).withColumn("y", F.year("comment_time")) \
+        .withColumn("m", F.month("comment_time"))
+    return review_groups(timed, [key, "y", "m"], sums)
+
+
+def period_vote_sums() -> dict[str, Column]:
+    return {"votes": F.sum(F.coalesce(star_vote(F.col("star")), F.lit(0)))}
+
+
+def period_star_sums() -> dict[str, Column]:
+    return {"star_sum": F.sum("star"), "pos": F.count_if(F.col("star") >= 4)}
+
+
+def word_cloud_by_period(groups: DataFrame, occ: DataFrame) -> DataFrame:
     """Per scenic_id, word and period (month, year with NULL month, all time with
     both NULL): occurrences, reviews containing the word and the sign of the star
-    votes over occurrences. ``reviews`` carries scenic_id, comment_time, star and
-    comment; rows without a time are left out."""
-    timed = reviews.where(F.col("comment_time").isNotNull()).select(
-        "scenic_id", F.year("comment_time").alias("y"), F.month("comment_time").alias("m"),
-        "comment", "star")
-    per = review_groups(timed, ["scenic_id", "y", "m"],
-                          {"votes": F.sum(F.coalesce(star_vote(F.col("star")), F.lit(0)))})
-    joined = per.join(occ, "comment")
+    votes over occurrences. ``groups`` comes from :func:`period_groups` with
+    :func:`period_vote_sums`, keyed by scenic_id."""
+    joined = groups.join(occ, "comment")
     sets = [["scenic_id", "word", *s] for s in PERIOD_SETS]
     agg = joined.groupingSets(sets, "scenic_id", "word", "y", "m").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
@@ -370,17 +381,13 @@ def word_cloud_by_period(reviews: DataFrame, occ: DataFrame) -> DataFrame:
                       "frequency", "doc_count", F.signum("_v").cast("int").alias("sentiment"))
 
 
-def aspect_scores_by_period(reviews: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
+def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
                             sep: str = ",") -> DataFrame:
     """Per scenic_id, aspect and period: mean star (2 places), tagged reviews,
     percent of them with star >= 4 (2 places) and the top ``k`` words (NULL when
-    the period's tagged reviews have no tokens)."""
-    timed = reviews.where(F.col("comment_time").isNotNull()).select(
-        "scenic_id", F.year("comment_time").alias("y"), F.month("comment_time").alias("m"),
-        "comment", "star")
-    per = review_groups(timed, ["scenic_id", "y", "m"],
-                          {"star_sum": F.sum("star"), "pos": F.count_if(F.col("star") >= 4)})
-    tagged = per.join(tags, "comment")
+    the period's tagged reviews have no tokens). ``groups`` comes from
+    :func:`period_groups` with :func:`period_star_sums`, keyed by scenic_id."""
+    tagged = groups.join(tags, "comment")
     # Years and months are never NULL below the grouping, so -1 marks a rolled-up level.
     period_keys = [F.coalesce(F.col("y"), F.lit(-1)).alias("py"), F.coalesce(F.col("m"), F.lit(-1)).alias("pm")]
     scores = tagged.groupingSets([["scenic_id", "aspect_name", *s] for s in PERIOD_SETS],

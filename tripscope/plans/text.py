@@ -147,11 +147,11 @@ def _star_groups(run: TextRun) -> DataFrame:
     with row count, star sum and vote sum."""
     if "star" not in run.groups:
         rated = run.clean.where(F.col("star").isNotNull())
-        dim = reviews.attraction_dimension(run.clean)
-        with_ids = relate.attach_ids_by_name(rated, dim.select("scenic_name", "scenic_id"))
-        groups = text.review_groups(with_ids, ["scenic_id"], {
+        by_name = text.review_groups(rated, ["scenic_name"], {
             "star_sum": F.sum("star"),
             "votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))})
+        ids = reviews.attraction_dimension(run.clean).select("scenic_name", "scenic_id")
+        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
         run.groups["star"] = materialize(groups, "groups-star")
     return run.groups["star"]
 
@@ -216,8 +216,9 @@ def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 
 def _occurrence_groups(run: TextRun, spots: DataFrame) -> DataFrame:
     if "occurrence" not in run.groups:
-        matched, _ = reviews.known_attraction_matches(run.clean, spots)
-        groups = text.review_groups(matched, ["scenic_id"], {})
+        by_name = text.review_groups(run.clean, ["scenic_name"], {})
+        ids = relate.name_to_greatest_id(spots, "scenic_name", "scenic_id")
+        groups = relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
         run.groups["occurrence"] = materialize(text.with_p_sum(groups, run.scores(), default=0.5),
                                                "groups-occurrence")
     return run.groups["occurrence"]
@@ -273,8 +274,8 @@ def _review_groups(run: TextRun) -> DataFrame:
         clean = run.clean
         ids = relate.assign_dense_ids(clean, "scenic_name", "scenic_id")
         kept = clean.where(py_strip(F.col("comment")) != "")
-        with_ids = relate.attach_ids_by_name(kept, ids)
-        groups = text.review_groups(with_ids, ["scenic_id"], {})
+        by_name = text.review_groups(kept, ["scenic_name"], {})
+        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
         run.groups["review"] = materialize(text.with_p_sum(groups, run.scores(), default=None), "groups-review")
     return run.groups["review"]
 
@@ -317,22 +318,29 @@ def run_review_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 # ---------------------------------------------------------------- periods
 
-def _geo_reviews(spark: SparkSession, data_dir: str, rated_only: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    clean = reviews.clean_review_rows(spark, data_dir)
+def _geography(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(name to greatest id, id to city and province) for attractions."""
     spots = read_table(spark, data_dir, "scenic_spot")
-    matched, _ = reviews.known_attraction_matches(clean, spots)
-    if rated_only:
-        matched = matched.where(F.col("star").isNotNull())
-    geo = relate.attach_geography(spots.select("scenic_id").distinct(), spots,
-                                  read_table(spark, data_dir, "city"))
-    return clean, matched, geo.select("scenic_id", "city_id", "province_id")
+    ids = relate.name_to_greatest_id(spots, "scenic_name", "scenic_id")
+    geo = relate.attach_geography(spots.select("scenic_id").distinct(), spots, read_table(spark, data_dir, "city"))
+    return ids, geo.select("scenic_id", "city_id", "province_id")
+
+
+def _period_groups(run: TextRun, ids: DataFrame, rated_only: bool, sums: dict[str, Column]) -> DataFrame:
+    """Clean reviews of known attractions reduced per (name, year, month, text)
+    before the names are mapped to ids."""
+    rows = run.clean.where(F.col("star").isNotNull()) if rated_only else run.clean
+    by_name = text.period_groups(rows, "scenic_name", sums)
+    return relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
 
 
 def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequency, document count and sentiment per attraction by month,
     year and all time, with city and province ids."""
-    clean, matched, geo = _geo_reviews(spark, data_dir, rated_only=False)
-    cloud = text.word_cloud_by_period(matched, TextRun(clean).occurrences("star"))
+    run = TextRun(reviews.clean_review_rows(spark, data_dir))
+    ids, geo = _geography(spark, data_dir)
+    groups = _period_groups(run, ids, False, text.period_vote_sums())
+    cloud = text.word_cloud_by_period(groups, run.occurrences("star"))
     return cloud.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "word", "frequency",
         "doc_count", "sentiment")
@@ -341,9 +349,10 @@ def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def aspect_scores_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aspect score, review count, positive share and keywords per attraction by
     month, year and all time, with city and province ids."""
-    clean, matched, geo = _geo_reviews(spark, data_dir, rated_only=True)
-    run = TextRun(clean)
-    scores = text.aspect_scores_by_period(matched, run.tags("star"), run.occurrences("star"))
+    run = TextRun(reviews.clean_review_rows(spark, data_dir))
+    ids, geo = _geography(spark, data_dir)
+    groups = _period_groups(run, ids, True, text.period_star_sums())
+    scores = text.aspect_scores_by_period(groups, run.tags("star"), run.occurrences("star"))
     return scores.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "aspect_name", "score",
         "comment_count", "positive_ratio", "keywords")
