@@ -52,14 +52,17 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], id_col: str = "id",
     the rows), without funnelling all rows through one task.
 
     Rows are range-partitioned on the order, numbered within each range, and the
-    per-range counts (one small row per range) become offsets. The numbered
-    ranges are written to the shared folder first, so the counts and the
-    offsets are taken from the same materialised partitioning.
+    per-range counts (one small row per range) become offsets. The input and the
+    numbered ranges are written to the shared folder, so sampling, counts and
+    offsets all see the same materialised rows and partitioning.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_bucket", F.spark_partition_id())
+    # Range bounds come from a sampling pass; reading a written copy means the
+    # input is computed once and both passes see exactly the same rows.
+    source = materialize(df, "rows-to-number")
+    ranged = source.repartitionByRange(n, *order_cols).withColumn("_bucket", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
     local = materialize(local, "numbered-ranges")
