@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripscope.operators import feeds, summaries
+from tripscope.operators.keyed import upsert_keyed
 from tripscope.session import scratch_path
+from tripscope.sources.files import read_tagged_files
 from tripscope.sources.jdbc import write_jdbc
 from tripscope.sources.tables import read_table
 
@@ -138,3 +140,43 @@ def run_destination_summaries(spark: SparkSession, data_dir: str, out_dir: str,
 def destination_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the summary job into a fresh folder below the shared work folder."""
     return run_destination_summaries(spark, data_dir, scratch_path(spark, "destination_summaries"))
+
+
+def run_city_rank_load(spark: SparkSession, inputs_by_country: dict[str, str], out_path: str) -> list[str]:
+    """Load one crawled rank CSV per country (skipping inputs that cannot be
+    read), clean them into the keyed rank snapshot and write it as Parquet.
+    Fails when a read input lacks a required column. Returns the skipped paths."""
+    frames, skipped = read_tagged_files(spark, inputs_by_country, "country",
+                                        ["city", "peopleNum", "hotSpot", "crawled_at"])
+    for path in skipped:
+        log.warning("skipped unreadable rank input %s", path)
+    if frames is not None:
+        typed = frames.withColumn("crawled_at", frames["crawled_at"].try_cast("timestamp_ntz"))
+        feeds.clean_city_ranks(typed).write.mode("overwrite").parquet(out_path)
+    return skipped
+
+
+def run_hotel_load(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the keyed hotel snapshot."""
+    hotel_load(spark, data_dir).write.mode("overwrite").parquet(out_path)
+
+
+def run_attraction_sources_merge(spark: SparkSession, data_dir: str, out_path: str,
+                                 previous_path: str | None = None) -> None:
+    """Write the merged attraction snapshot. With a previous snapshot, the new
+    merge is applied as an upsert: columns of keys the new feeds do not carry
+    are kept from the previous snapshot."""
+    merged = attraction_sources_merge(spark, data_dir)
+    if previous_path is not None:
+        merged = upsert_keyed(spark.read.parquet(previous_path), merged, ["city", "name"])
+    merged.write.mode("overwrite").parquet(out_path)
+
+
+def run_comment_load(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the tagged comment table with a stable unique ``comment_id`` per row."""
+    comments_with_ids(spark, data_dir).write.mode("overwrite").parquet(out_path)
+
+
+def run_travel_note_load(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the typed travel note table."""
+    travel_note_load(spark, data_dir).write.mode("overwrite").parquet(out_path)
