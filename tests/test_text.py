@@ -362,3 +362,9 @@ def test_stopword_table(spark, out_dir):
     got = sorted(r["word"] for r in ops.stopword_table(spark, ["的", "了"], path).collect())
     assert got == sorted({"的", "了", "景区", "一下"})
     assert sorted(r["word"] for r in ops.stopword_table(spark, ["的", "的"]).collect()) == ["的"]
+
+
+def test_holdout_accuracy_beats_majority(spark, sf_dir):
+    row = plan.sentiment_holdout_accuracy(spark, sf_dir).first()
+    assert row["reviews"] > 100
+    assert row["accuracy"] > row["majority_share"]

@@ -388,3 +388,27 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     distinct word per task and the top-k is merged from per-partition top-k
     lists; the counts are exact, which is within any tolerance."""
     return summaries.global_word_cloud(destinations.comment_load(spark, data_dir), k)
+
+
+def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5, test_fold: int = 0) -> DataFrame:
+    """Held-out check of the sentiment model: texts are split into ``folds`` by a
+    hash of the text (copies of a text stay together), the model is fitted on the
+    other folds and scored on ``test_fold``. One row: voting test reviews, the
+    share the model labels correctly (``p > 0.5`` for +1), and the share of the
+    majority class as the baseline to beat."""
+    clean = reviews.clean_review_rows(spark, data_dir)
+    run = TextRun(clean)
+    fold = F.pmod(F.xxhash64("comment"), F.lit(folds))
+    train = run.clean.where(fold != test_fold)
+    test = run.clean.where(fold == test_fold)
+    tokens = run.tokens("star")
+    model = text.fit_sentiment_model(train, tokens.join(train.select("comment").distinct(), "comment", "left_semi"))
+    scores = text.score_sentiment(test, tokens, model)
+    labelled = test.select("comment", text.star_vote(F.col("star")).alias("vote")).where(F.col("vote").isin(1, -1))
+    judged = labelled.join(scores, "comment")
+    correct = ((F.col("p") > 0.5) == (F.col("vote") == 1)).cast("int")
+    positive = (F.col("vote") == 1).cast("int")
+    return judged.agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.round(F.avg(correct), 4).alias("accuracy"),
+        F.round(F.greatest(F.avg(positive), F.lit(1) - F.avg(positive)), 4).alias("majority_share"))
