@@ -368,3 +368,27 @@ def test_holdout_accuracy_beats_majority(spark, sf_dir):
     row = plan.sentiment_holdout_accuracy(spark, sf_dir).first()
     assert row["reviews"] > 100
     assert row["accuracy"] > row["majority_share"]
+
+
+def test_learned_vocabulary_finds_planted_words(spark):
+    import random
+    rng = random.Random(7)
+    filler = "湾雾秋古岩花马星云月风竹兰梅松鹿鹤泉溪峰"
+    planted = ["缆车", "夜景", "排队时间"]
+    texts = []
+    for i in range(400):
+        parts = ["".join(rng.choice(filler) for _ in range(rng.randint(2, 6)))]
+        parts.append(planted[i % 3])
+        parts.append("".join(rng.choice(filler) for _ in range(rng.randint(2, 6))))
+        texts.append(("，".join(parts) + str(i),))   # made-up texts with three planted words
+    df = spark.createDataFrame(texts, "comment string")
+    words = {r["word"] for r in ops.learn_vocabulary(df, min_count=20, min_pmi=2.0).collect()}
+    assert set(planted) <= words
+    assert not any(len(w) == 2 and all(c in filler for c in w) for w in words)
+
+
+def test_learned_counts_are_exact(spark):
+    df = spark.createDataFrame([("缆车缆车,缆",), ("缆车",), ("缆车缆车,缆",)], "comment string")
+    rows = {r["word"]: r["cnt"] for r in ops.learn_vocabulary(df, min_count=1, min_pmi=-100).collect()}
+    # distinct texts: "缆车缆车,缆" and "缆车"; n-grams counted once per distinct text occurrence
+    assert rows["缆车"] == 3 and rows["车缆"] == 1 and rows["缆车缆"] == 1 and rows["缆车缆车"] == 1

@@ -212,6 +212,42 @@ def stopword_table(spark, defaults: Iterable[str], path: str | None = None) -> D
     return builtin.unionByName(lines).distinct()
 
 
+def learn_vocabulary(texts: DataFrame, text_col: str = "comment", min_len: int = 2, max_len: int = 4,
+                     min_count: int = 5, min_pmi: float = 3.0) -> DataFrame:
+    """Words learned from the texts themselves: Chinese n-grams of ``min_len`` to
+    ``max_len`` characters occurring at least ``min_count`` times (each distinct
+    text once) whose weakest split still has pointwise mutual information of at
+    least ``min_pmi`` (natural log): ``ln(c(w) T / (c(a) c(b)))`` over every way
+    of cutting ``w`` into ``a`` and ``b``, with ``T`` the number of Chinese
+    characters. Returns ``(word, cnt, pmi)``.
+
+    All n-gram counting is a map-side-combined aggregate; the split checks join
+    the count table with itself on the parts."""
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(f"[{CJK}]+"), 0)
+    distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+
+    def grams_of_length(run: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(run) - n + 1, F.lit(1)))
+        return F.filter(F.transform(starts, lambda i: F.substring(run, i, n)), lambda g: F.length(g) == n)
+
+    def grams(run: Column) -> Column:
+        return F.flatten(F.array(*[grams_of_length(run, n) for n in range(1, max_len + 1)]))
+    all_grams = distinct.select(F.explode(F.flatten(F.transform(runs, grams))).alias("g"))
+    counts = all_grams.groupBy("g").agg(F.count(F.lit(1)).alias("cnt"))
+    chars = counts.where(F.length("g") == 1)
+    total = chars.agg(F.sum("cnt")).scalar()
+    candidates = counts.where(F.length("g").between(min_len, max_len) & (F.col("cnt") >= min_count))
+    splits = candidates.select("g", "cnt", F.explode(F.sequence(F.lit(1), F.length("g") - 1)).alias("k")) \
+        .select("g", "cnt", F.substring("g", 1, F.col("k")).alias("a"),
+                F.expr("substring(g, k + 1)").alias("b"))
+    parts = counts.select(F.col("g").alias("p"), F.col("cnt").alias("pc"))
+    scored = (splits.join(parts.withColumnRenamed("p", "a").withColumnRenamed("pc", "ca"), "a")
+                    .join(parts.withColumnRenamed("p", "b").withColumnRenamed("pc", "cb"), "b")
+                    .select("g", "cnt", F.log(F.col("cnt") * total / (F.col("ca") * F.col("cb"))).alias("pmi")))
+    best = scored.groupBy("g", "cnt").agg(F.min("pmi").alias("pmi"))
+    return best.where(F.col("pmi") >= min_pmi).select(F.col("g").alias("word"), "cnt", "pmi")
+
+
 # --------------------------------------------------------------------- aspects
 
 def tag_aspects(texts: DataFrame, lexicon: Sequence[tuple[str, str]], text_col: str = "comment") -> DataFrame:

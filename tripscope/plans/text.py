@@ -412,3 +412,9 @@ def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int =
         F.count(F.lit(1)).alias("reviews"),
         F.round(F.avg(correct), 4).alias("accuracy"),
         F.round(F.greatest(F.avg(positive), F.lit(1) - F.avg(positive)), 4).alias("majority_share"))
+
+
+def review_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 5, min_pmi: float = 3.0) -> DataFrame:
+    """Words learned from the distinct clean review texts (frequent, cohesive
+    Chinese n-grams), usable as the segmentation vocabulary."""
+    return text.learn_vocabulary(reviews.clean_review_rows(spark, data_dir), min_count=min_count, min_pmi=min_pmi)
