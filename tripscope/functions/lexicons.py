@@ -2,8 +2,8 @@
 
 Every list is a default only; each text operator takes its own list as a
 parameter. The three stop lists and aspect lexicons belong to the three text
-profiles (star votes, sentiment by occurrence, sentiment by review) and must
-stay as they are for the profiles' published numbers to be reproducible.
+profiles (star votes, sentiment by occurrence, sentiment by review); keeping
+them fixed keeps each profile's reports comparable from run to run.
 """
 
 from __future__ import annotations
