@@ -169,10 +169,12 @@ def fit_sentiment_model(clean: DataFrame, tokens: DataFrame) -> DataFrame:
     vote = star_vote(F.col("star"))
     per_text = clean.where(vote.isin(1, -1)).groupBy("comment").agg(
         F.count_if(vote == 1).alias("pos_n"), F.count_if(vote == -1).alias("neg_n"))
-    occ = word_occurrences(tokens).join(per_text, "comment")
-    words = occ.groupBy("word").agg(
-        F.sum(F.col("occ") * F.col("pos_n")).cast("long").alias("pos_count"),
-        F.sum(F.col("occ") * F.col("neg_n")).cast("long").alias("neg_count"))
+    # Each token row is one occurrence, so summing the text's class counts over
+    # token rows gives occurrences per class without a (text, word) pre-count.
+    labelled = tokens.select("comment", "word").join(per_text, "comment")
+    words = labelled.groupBy("word").agg(
+        F.sum("pos_n").cast("long").alias("pos_count"),
+        F.sum("neg_n").cast("long").alias("neg_count"))
     totals = words.agg(F.struct(F.sum("pos_count").alias("tp"), F.sum("neg_count").alias("tn"),
                                 F.count(F.lit(1)).alias("v")).alias("t")).scalar()
     tp, tn, v = totals.getField("tp"), totals.getField("tn"), totals.getField("v")
