@@ -63,6 +63,13 @@ def test_month_counts_restart(spark, out_dir):
         "scenic_name", "ym", "comment_cnt")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert ("A", "2018-03", 1) in [tuple(r) for r in got.collect()]
+    ingest.write_month_count_snapshot(spark, log, f"{out_dir}/snapshot")
+    deliver(spark, landing, [("A", "2018-03-0200:00:00", "4", "another late row")])
+    ingest.run_month_counts(spark, landing, log, ckpt)
+    from_snapshot = ingest.current_month_counts(spark, log, f"{out_dir}/snapshot")
+    from_log = ingest.current_month_counts(spark, log)
+    assert sorted(map(tuple, from_snapshot.collect())) == sorted(map(tuple, from_log.collect()))
+    assert ("A", "2018-03", 2) in [tuple(r) for r in from_snapshot.collect()]
 
 
 def test_page_stream_restart(spark, sf_dir, out_dir):

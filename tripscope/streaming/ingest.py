@@ -141,9 +141,28 @@ def run_month_counts(spark: SparkSession, landing_dir: str, log_dir: str, checkp
                        max_files_per_trigger).awaitTermination()
 
 
-def current_month_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The latest count of every (attraction, month) from the update log."""
-    log = spark.read.parquet(log_dir)
-    latest = latest_per_key(log.select("scenic_name", "ym", "comment_cnt", "batch_id"),
-                            ["scenic_name", "ym"], ["batch_id"])
+def current_month_counts(spark: SparkSession, log_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """The latest count of every (attraction, month): from the update log, or from
+    a snapshot written by :func:`write_month_count_snapshot` plus the log's
+    batches committed after it."""
+    log = spark.read.parquet(log_dir).select("scenic_name", "ym", "comment_cnt", "batch_id")
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        upto = snapshot.agg(F.max("batch_id")).scalar()
+        log = snapshot.select("scenic_name", "ym", "comment_cnt", "batch_id").unionByName(
+            log.where(F.col("batch_id") > upto))
+    latest = latest_per_key(log, ["scenic_name", "ym"], ["batch_id"])
     return latest.select("scenic_name", "ym", F.col("comment_cnt").cast("long").alias("comment_cnt"))
+
+
+def write_month_count_snapshot(spark: SparkSession, log_dir: str, out_path: str,
+                               snapshot_path: str | None = None) -> None:
+    """Compact the update log: write the current counts, each with the batch that
+    last changed it, to a new snapshot path. Later reads combine this snapshot
+    with newer batches only, so old log partitions can be retired."""
+    log = spark.read.parquet(log_dir).select("scenic_name", "ym", "comment_cnt", "batch_id")
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        upto = snapshot.agg(F.max("batch_id")).scalar()
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+    latest_per_key(log, ["scenic_name", "ym"], ["batch_id"]).write.mode("errorifexists").parquet(out_path)
