@@ -159,7 +159,7 @@ def star_vote_counts(clean: DataFrame) -> DataFrame:
         "star", star_vote(F.col("star")).alias("vote"), "reviews")
 
 
-def fit_sentiment_model(clean: DataFrame, tokens: DataFrame) -> DataFrame:
+def fit_sentiment_model(clean: DataFrame, tokens: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Multinomial naive Bayes with add-one smoothing on star-labelled reviews.
 
     Training rows are clean reviews voting +1 or -1, each row counted. One row
@@ -169,9 +169,14 @@ def fit_sentiment_model(clean: DataFrame, tokens: DataFrame) -> DataFrame:
     vote = star_vote(F.col("star"))
     per_text = clean.where(vote.isin(1, -1)).groupBy("comment").agg(
         F.count_if(vote == 1).alias("pos_n"), F.count_if(vote == -1).alias("neg_n"))
+    key = "comment"
+    if texts is not None:
+        # tokens keyed by text id: label counts move from the text to its id
+        per_text = per_text.join(texts.select("comment", "text_key"), "comment").drop("comment")
+        key = "text_key"
     # Each token row is one occurrence, so summing the text's class counts over
     # token rows gives occurrences per class without a (text, word) pre-count.
-    labelled = tokens.select("comment", "word").join(per_text, "comment")
+    labelled = tokens.select(key, "word").join(per_text, key)
     words = labelled.groupBy("word").agg(
         F.sum("pos_n").cast("long").alias("pos_count"),
         F.sum("neg_n").cast("long").alias("neg_count"))
@@ -252,7 +257,8 @@ def learn_vocabulary(texts: DataFrame, text_col: str = "comment", min_len: int =
 
 # --------------------------------------------------------------------- aspects
 
-def tag_aspects(texts: DataFrame, lexicon: Sequence[tuple[str, str]], text_col: str = "comment") -> DataFrame:
+def tag_aspects(texts: DataFrame, lexicon: Sequence[tuple[str, str]], text_col: str = "comment",
+                key_col: str | None = None) -> DataFrame:
     """``(text, aspect_name)`` for each distinct text and each aspect one of whose
     keywords occurs in the raw text (case-sensitive substring). The lexicon is a
     list of ``(aspect_name, keyword)`` pairs, compiled into the expression."""
@@ -265,8 +271,10 @@ def tag_aspects(texts: DataFrame, lexicon: Sequence[tuple[str, str]], text_col:
     hits = F.array(*[
         F.when(F.exists(F.array(*[F.lit(k) for k in words]), lambda k: text.contains(k)), F.lit(aspect))
         for aspect, words in sorted(by_aspect.items())])
-    distinct = texts.select(text_col).where(text.isNotNull()).distinct()
-    return distinct.select(text_col, F.explode(F.filter(hits, lambda a: a.isNotNull())).alias("aspect_name"))
+    if key_col is None:
+        distinct = texts.select(text_col).where(text.isNotNull()).distinct()
+        return distinct.select(text_col, F.explode(F.filter(hits, lambda a: a.isNotNull())).alias("aspect_name"))
+    return texts.select(key_col, F.explode(F.filter(hits, lambda a: a.isNotNull())).alias("aspect_name"))
 
 
 # ------------------------------------------------------------------ keywords
@@ -291,11 +299,11 @@ def review_groups(reviews: DataFrame, keys: Sequence[str], sums: dict[str, Colum
         F.count(F.lit(1)).alias("n"), *[expr.alias(name) for name, expr in sums.items()])
 
 
-def vote_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column) -> DataFrame:
+def vote_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column, key: str = "comment") -> DataFrame:
     """Per scenic_id and word: occurrences and the sign of the star votes summed
     over occurrences (star profile). ``groups`` holds one row per (scenic_id,
     comment) with ``n`` rows and their vote sum ``votes``."""
-    joined = groups.join(occ, "comment")
+    joined = groups.join(occ, key)
     return joined.groupBy("scenic_id", "word").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
         F.sum(F.col("votes") * F.col("occ")).alias("_v"),
@@ -303,12 +311,12 @@ def vote_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column) -> DataFra
              as_of.alias("create_time"))
 
 
-def occurrence_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column,
+def occurrence_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column, key: str = "comment",
                           upper: str = "0.55", lower: str = "0.45") -> DataFrame:
     """Per scenic_id and word: occurrences and a label from the mean ``p`` over
     occurrences: 1 above ``upper``, -1 below ``lower``, else 0 (exact decimals).
     ``groups`` holds (scenic_id, comment, n, p_sum)."""
-    joined = groups.join(occ, "comment")
+    joined = groups.join(occ, key)
     agg = joined.groupBy("scenic_id", "word").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
         F.sum(F.col("p_sum") * F.col("occ")).alias("_ps"))
@@ -319,13 +327,13 @@ def occurrence_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column,
                       as_of.alias("create_time"))
 
 
-def review_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column,
+def review_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column, key: str = "comment",
                       upper: float = 0.6, lower: float = 0.4) -> DataFrame:
     """Per scenic_id and word: occurrences and a label from the mean ``p`` over
     the reviews containing the word (each review once), rounded to 6 places:
     1 at or above ``upper``, -1 at or below ``lower``, else 0.
     ``groups`` holds (scenic_id, comment, n, p_sum)."""
-    joined = groups.join(occ, "comment")
+    joined = groups.join(occ, key)
     agg = joined.groupBy("scenic_id", "word").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
         F.sum("n").alias("_docs"),
@@ -339,22 +347,22 @@ def review_word_cloud(groups: DataFrame, occ: DataFrame, as_of: Column,
 # -------------------------------------------------------------- aspect scores
 
 def _aspect_rows(groups: DataFrame, tags: DataFrame, occ: DataFrame,
-                 require_tokens: bool) -> tuple[DataFrame, DataFrame]:
+                 require_tokens: bool, key: str) -> tuple[DataFrame, DataFrame]:
     per = groups
     if require_tokens:
-        per = per.join(occ.select("comment").distinct(), "comment", "left_semi")
-    tagged = per.join(tags, "comment")
-    counts = tagged.join(occ, "comment").groupBy("scenic_id", "aspect_name", "word").agg(
+        per = per.join(occ.select(key).distinct(), key, "left_semi")
+    tagged = per.join(tags, key)
+    counts = tagged.join(occ, key).groupBy("scenic_id", "aspect_name", "word").agg(
         F.sum(F.col("n") * F.col("occ")).alias("cnt"))
     return tagged, counts
 
 
 def aspect_scores_by_stars(groups: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
-                           sep: str = ",") -> DataFrame:
+                           sep: str = ",", key: str = "comment") -> DataFrame:
     """Per scenic_id and aspect: mean star (2 places) of tagged reviews, with or
     without tokens, and their ``k`` most frequent words (NULL when none).
     ``groups`` holds (scenic_id, comment, n, star_sum)."""
-    tagged, counts = _aspect_rows(groups, tags, occ, False)
+    tagged, counts = _aspect_rows(groups, tags, occ, False, key)
     scores = tagged.groupBy("scenic_id", "aspect_name").agg(
         mean_half_up(F.sum("star_sum"), F.sum("n"), 2).alias("score"))
     words = top_keywords(counts, ["scenic_id", "aspect_name"], k, sep)
@@ -363,12 +371,12 @@ def aspect_scores_by_stars(groups: DataFrame, tags: DataFrame, occ: DataFrame, k
 
 
 def aspect_scores_from_p(groups: DataFrame, tags: DataFrame, occ: DataFrame, scale: str, k: int,
-                         sep: str) -> DataFrame:
+                         sep: str, key: str = "comment") -> DataFrame:
     """Per scenic_id and aspect over tagged reviews that have tokens: the mean of
     ``1 + 4p`` (scale ``one_to_five``) or ``5p`` clamped to [0, 5]
     (``zero_to_five``), exact on 6-place ``p``, 2 places; and the top ``k`` words.
     ``groups`` holds (scenic_id, comment, n, p_sum)."""
-    tagged, counts = _aspect_rows(groups, tags, occ, True)
+    tagged, counts = _aspect_rows(groups, tags, occ, True, key)
     agg = tagged.groupBy("scenic_id", "aspect_name").agg(F.sum("p_sum").alias("_ps"), F.sum("n").alias("_n"))
     if scale == "one_to_five":
         score = mean_half_up(F.col("_n") + F.lit(4) * F.col("_ps"), F.col("_n"), 2, 6)
@@ -404,12 +412,12 @@ def period_star_sums() -> dict[str, Column]:
     return {"star_sum": F.sum("star"), "pos": F.count_if(F.col("star") >= 4)}
 
 
-def word_cloud_by_period(groups: DataFrame, occ: DataFrame) -> DataFrame:
+def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment") -> DataFrame:
     """Per scenic_id, word and period (month, year with NULL month, all time with
     both NULL): occurrences, reviews containing the word and the sign of the star
     votes over occurrences. ``groups`` comes from :func:`period_groups` with
     :func:`period_vote_sums`, keyed by scenic_id."""
-    joined = groups.join(occ, "comment")
+    joined = groups.join(occ, key)
     sets = [["scenic_id", "word", *s] for s in PERIOD_SETS]
     agg = joined.groupingSets(sets, "scenic_id", "word", "y", "m").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
@@ -420,12 +428,12 @@ def word_cloud_by_period(groups: DataFrame, occ: DataFrame) -> DataFrame:
 
 
 def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
-                            sep: str = ",") -> DataFrame:
+                            sep: str = ",", key: str = "comment") -> DataFrame:
     """Per scenic_id, aspect and period: mean star (2 places), tagged reviews,
     percent of them with star >= 4 (2 places) and the top ``k`` words (NULL when
     the period's tagged reviews have no tokens). ``groups`` comes from
     :func:`period_groups` with :func:`period_star_sums`, keyed by scenic_id."""
-    tagged = groups.join(tags, "comment")
+    tagged = groups.join(tags, key)
     # Years and months are never NULL below the grouping, so -1 marks a rolled-up level.
     period_keys = [F.coalesce(F.col("y"), F.lit(-1)).alias("py"), F.coalesce(F.col("m"), F.lit(-1)).alias("pm")]
     scores = tagged.groupingSets([["scenic_id", "aspect_name", *s] for s in PERIOD_SETS],
@@ -436,7 +444,7 @@ def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame,
         mean_half_up(F.col("_s"), F.col("_n"), 2).cast("decimal(3,2)").alias("score"),
         F.col("_n").cast("int").alias("comment_count"),
         mean_half_up(F.lit(100) * F.col("_pos"), F.col("_n"), 2).cast("decimal(5,2)").alias("positive_ratio"))
-    counts = tagged.join(occ, "comment").groupingSets(
+    counts = tagged.join(occ, key).groupingSets(
         [["scenic_id", "aspect_name", "word", *s] for s in PERIOD_SETS],
         "scenic_id", "aspect_name", "word", "y", "m").agg(
         F.sum(F.col("n") * F.col("occ")).alias("cnt"))
@@ -447,11 +455,12 @@ def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame,
                       "aspect_name", "score", "comment_count", "positive_ratio", "keywords")
 
 
-def with_p_sum(groups: DataFrame, scores: DataFrame, default: float | None = None) -> DataFrame:
+def with_p_sum(groups: DataFrame, scores: DataFrame, default: float | None = None,
+               key: str = "comment") -> DataFrame:
     """Attach the per-text probability ``p`` to review groups as ``p_sum = n * p``
     (exact decimals). Texts without a score get ``default``, or are dropped when
     ``default`` is None."""
-    joined = groups.join(scores.select("comment", "p"), "comment", "left")
+    joined = groups.join(scores.select(key, "p"), key, "left")
     p = F.col("p") if default is None else F.coalesce(F.col("p"), F.lit(default))
     if default is None:
         joined = joined.where(F.col("p").isNotNull())

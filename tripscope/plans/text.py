@@ -37,16 +37,24 @@ LEXICONS = {
 }
 
 
+KEY = "text_key"
+
+
 class TextRun:
     """Shared inputs of one text job over a set of clean reviews.
 
-    Token tables and sentiment scores feed several later steps (the model, its
-    scores, word clouds, aspect keywords), so each is computed once and
-    materialized to the shared checkpoint folder."""
+    Every distinct review text gets a compact ``text_key`` once per job, and the
+    token, tag, score and group tables are keyed by it, so joins shuffle 8-byte
+    keys instead of whole texts. Token tables and sentiment scores feed several
+    later steps (the model, its scores, word clouds, aspect keywords), so each
+    is computed once and materialized to the shared checkpoint folder."""
 
     def __init__(self, clean: DataFrame, vocabulary=None):
         # The clean reviews feed tokens, tags, groups and ids; parse the feed once.
         self.clean = materialize(clean, "clean-reviews")
+        # Ids are assigned on the written distinct texts, so they stay fixed for the job.
+        distinct = self.clean.select("comment").where(F.col("comment").isNotNull()).distinct()
+        self.texts = materialize(distinct.withColumn(KEY, F.monotonically_increasing_id()), "texts")
         self.vocabulary = vocabulary
         self._tokens: dict[str, DataFrame] = {}
         self._model: DataFrame | None = None
@@ -55,21 +63,24 @@ class TextRun:
 
     def tokens(self, profile: str) -> DataFrame:
         if profile not in self._tokens:
-            self._tokens[profile] = materialize(profile_tokens(self.clean, profile, self.vocabulary),
-                                               f"tokens-{profile}")
+            vocab = lexicons.default_vocabulary() if self.vocabulary is None else self.vocabulary
+            words = text.segment(F.col("comment"), vocab, STOPWORDS[profile], profile)
+            tokens = self.texts.select(KEY, F.posexplode(words).alias("pos", "word"))
+            self._tokens[profile] = materialize(tokens, f"tokens-{profile}")
         return self._tokens[profile]
 
     def occurrences(self, profile: str) -> DataFrame:
-        return text.word_occurrences(self.tokens(profile))
+        return text.word_occurrences(self.tokens(profile), KEY)
 
     def model(self) -> DataFrame:
         if self._model is None:
-            self._model = materialize(text.fit_sentiment_model(self.clean, self.tokens("star")), "sentiment-model")
+            self._model = materialize(text.fit_sentiment_model(self.clean, self.tokens("star"), self.texts),
+                                      "sentiment-model")
         return self._model
 
     def scores(self) -> DataFrame:
         if self._scores is None:
-            self._scores = materialize(text.score_sentiment(self.clean, self.tokens("star"), self.model()),
+            self._scores = materialize(text.score_sentiment(self.texts, self.tokens("star"), self.model(), KEY),
                                        "sentiment-scores")
         return self._scores
 
@@ -77,9 +88,16 @@ class TextRun:
         key = f"tags-{profile}"
         if key not in self.groups:
             self.groups[key] = materialize(
-                text.tag_aspects(self.clean, lexicons.lexicon_pairs(LEXICONS[profile])), key)
+                text.tag_aspects(self.texts, lexicons.lexicon_pairs(LEXICONS[profile]), "comment", KEY), key)
         return self.groups[key]
 
+    def keyed(self, groups: DataFrame) -> DataFrame:
+        """Swap the text of already reduced review groups for its key."""
+        return groups.join(self.texts, "comment").drop("comment")
+
+    def scores_by_text(self) -> DataFrame:
+        return self.scores().join(self.texts, KEY).select("comment", "p")
+
 
 def _as_of(as_of: dt.date | None) -> Column:
     return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
@@ -111,8 +129,8 @@ def star_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes weights per training token, plus the prior row."""
-    clean = reviews.clean_review_rows(spark, data_dir)
-    return text.fit_sentiment_model(clean, TextRun(clean).tokens("star"))
+    run = TextRun(reviews.clean_review_rows(spark, data_dir))
+    return text.fit_sentiment_model(run.clean, run.tokens("star"), run.texts)
 
 
 def sentiment_scores(clean: DataFrame, model: DataFrame | None = None) -> DataFrame:
@@ -120,8 +138,9 @@ def sentiment_scores(clean: DataFrame, model: DataFrame | None = None) -> DataFr
     fitted on the same reviews."""
     run = TextRun(clean)
     if model is None:
-        return text.score_sentiment(clean, run.tokens("star"), run.model())
-    return text.score_sentiment(clean, run.tokens("star"), model)
+        return run.scores_by_text()
+    scores = text.score_sentiment(run.texts, run.tokens("star"), model, KEY)
+    return scores.join(run.texts, KEY).select("comment", "p")
 
 
 def sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,19 +170,19 @@ def _star_groups(run: TextRun) -> DataFrame:
             "star_sum": F.sum("star"),
             "votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))})
         ids = reviews.attraction_dimension(run.clean).select("scenic_name", "scenic_id")
-        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
+        groups = run.keyed(relate.attach_ids_by_name(by_name, ids).drop("scenic_name"))
         run.groups["star"] = materialize(groups, "groups-star")
     return run.groups["star"]
 
 
 def star_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    return text.vote_word_cloud(_star_groups(run), run.occurrences("star"), _as_of(as_of))
+    return text.vote_word_cloud(_star_groups(run), run.occurrences("star"), _as_of(as_of), KEY)
 
 
 def star_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    return text.aspect_scores_by_stars(_star_groups(run), run.tags("star"), run.occurrences("star"), 10, ",")
+    return text.aspect_scores_by_stars(_star_groups(run), run.tags("star"), run.occurrences("star"), 10, ",", KEY)
 
 
 def star_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -218,8 +237,8 @@ def _occurrence_groups(run: TextRun, spots: DataFrame) -> DataFrame:
     if "occurrence" not in run.groups:
         by_name = text.review_groups(run.clean, ["scenic_name"], {})
         ids = relate.name_to_greatest_id(spots, "scenic_name", "scenic_id")
-        groups = relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
-        run.groups["occurrence"] = materialize(text.with_p_sum(groups, run.scores(), default=0.5),
+        groups = run.keyed(relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name"))
+        run.groups["occurrence"] = materialize(text.with_p_sum(groups, run.scores(), 0.5, KEY),
                                                "groups-occurrence")
     return run.groups["occurrence"]
 
@@ -228,13 +247,13 @@ def occurrence_word_cloud(clean: DataFrame, spots: DataFrame, as_of: dt.date | N
                           run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
     return text.occurrence_word_cloud(_occurrence_groups(run, spots), run.occurrences("occurrence"),
-                                      _as_of(as_of))
+                                      _as_of(as_of), KEY)
 
 
 def occurrence_aspect_scores(clean: DataFrame, spots: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
     return text.aspect_scores_from_p(_occurrence_groups(run, spots), run.tags("occurrence"),
-                                     run.occurrences("occurrence"), "one_to_five", 5, "、")
+                                     run.occurrences("occurrence"), "one_to_five", 5, "、", KEY)
 
 
 def occurrence_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -275,14 +294,14 @@ def _review_groups(run: TextRun) -> DataFrame:
         ids = relate.assign_dense_ids(clean, "scenic_name", "scenic_id")
         kept = clean.where(py_strip(F.col("comment")) != "")
         by_name = text.review_groups(kept, ["scenic_name"], {})
-        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
-        run.groups["review"] = materialize(text.with_p_sum(groups, run.scores(), default=None), "groups-review")
+        groups = run.keyed(relate.attach_ids_by_name(by_name, ids).drop("scenic_name"))
+        run.groups["review"] = materialize(text.with_p_sum(groups, run.scores(), None, KEY), "groups-review")
     return run.groups["review"]
 
 
 def review_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    cloud = text.review_word_cloud(_review_groups(run), run.occurrences("review"), _as_of(as_of))
+    cloud = text.review_word_cloud(_review_groups(run), run.occurrences("review"), _as_of(as_of), KEY)
     numbered = relate.number_rows(cloud, [F.col("scenic_id").asc(), F.col("frequency").desc(),
                                           F.col("word").asc()], "id")
     return numbered.select("id", "scenic_id", "word", "frequency", "sentiment", "create_time")
@@ -291,7 +310,7 @@ def review_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextR
 def review_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
     scores = text.aspect_scores_from_p(_review_groups(run), run.tags("review"), run.occurrences("review"),
-                                       "zero_to_five", 10, "、")
+                                       "zero_to_five", 10, "、", KEY)
     numbered = relate.number_rows(scores, ["scenic_id", "aspect_name"], "id")
     return numbered.select("id", "scenic_id", "aspect_name", "score", "keywords")
 
@@ -331,7 +350,7 @@ def _period_groups(run: TextRun, ids: DataFrame, rated_only: bool, sums: dict[st
     before the names are mapped to ids."""
     rows = run.clean.where(F.col("star").isNotNull()) if rated_only else run.clean
     by_name = text.period_groups(rows, "scenic_name", sums)
-    return relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
+    return run.keyed(relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name"))
 
 
 def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +359,7 @@ def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     run = TextRun(reviews.clean_review_rows(spark, data_dir))
     ids, geo = _geography(spark, data_dir)
     groups = _period_groups(run, ids, False, text.period_vote_sums())
-    cloud = text.word_cloud_by_period(groups, run.occurrences("star"))
+    cloud = text.word_cloud_by_period(groups, run.occurrences("star"), KEY)
     return cloud.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "word", "frequency",
         "doc_count", "sentiment")
@@ -352,7 +371,7 @@ def aspect_scores_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     run = TextRun(reviews.clean_review_rows(spark, data_dir))
     ids, geo = _geography(spark, data_dir)
     groups = _period_groups(run, ids, True, text.period_star_sums())
-    scores = text.aspect_scores_by_period(groups, run.tags("star"), run.occurrences("star"))
+    scores = text.aspect_scores_by_period(groups, run.tags("star"), run.occurrences("star"), key=KEY)
     return scores.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "aspect_name", "score",
         "comment_count", "positive_ratio", "keywords")
@@ -396,14 +415,15 @@ def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int =
     other folds and scored on ``test_fold``. One row: voting test reviews, the
     share the model labels correctly (``p > 0.5`` for +1), and the share of the
     majority class as the baseline to beat."""
-    clean = reviews.clean_review_rows(spark, data_dir)
-    run = TextRun(clean)
+    run = TextRun(reviews.clean_review_rows(spark, data_dir))
     fold = F.pmod(F.xxhash64("comment"), F.lit(folds))
     train = run.clean.where(fold != test_fold)
     test = run.clean.where(fold == test_fold)
     tokens = run.tokens("star")
-    model = text.fit_sentiment_model(train, tokens.join(train.select("comment").distinct(), "comment", "left_semi"))
-    scores = text.score_sentiment(test, tokens, model)
+    train_texts = run.texts.where(fold != test_fold)
+    test_texts = run.texts.where(fold == test_fold)
+    model = text.fit_sentiment_model(train, tokens.join(train_texts.select(KEY), KEY, "left_semi"), run.texts)
+    scores = text.score_sentiment(test_texts, tokens, model, KEY).join(run.texts, KEY).select("comment", "p")
     labelled = test.select("comment", text.star_vote(F.col("star")).alias("vote")).where(F.col("vote").isin(1, -1))
     judged = labelled.join(scores, "comment")
     correct = ((F.col("p") > 0.5) == (F.col("vote") == 1)).cast("int")
