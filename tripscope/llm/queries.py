@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.llm import byte_bpe, packing, token_files, warc
+from tripscope.llm import byte_bpe, near_copies, packing, token_files, warc
 from tripscope.session import scratch_path
 from tripscope.sources.tables import read_table
 
@@ -32,3 +32,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.capture_digests(warc.assemble_captures(warc.read_records(spark, path)))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of one another, and the one of each group to keep."""
+    return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
