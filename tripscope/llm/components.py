@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     geometrically. A node with very many neighbours only ever meets them in aggregates
     and joins, which Spark combines and splits; passes are written to the shared folder.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
     while True:
         edges = materialize(_to_least(_to_least(edges, larger=True), larger=False), "components")

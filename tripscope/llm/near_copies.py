@@ -38,8 +38,8 @@ COMMON = 1000
 RARE_KEYS, COMMON_KEYS, MOSTLY = 16, 10, 0.4
 #: How far below the limit an estimate may lie: over four standard deviations.
 SLACK = 0.25
-#: Nodes in a block.
-BLOCK = 256
+#: Nodes in a block, when sketches and when full sets are compared.
+SKETCH_BLOCK, SET_BLOCK = 1024, 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
@@ -101,9 +101,9 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         keep, hold = values[at] == one, values[to] == other
         rows, at, columns, to = rows[keep], at[keep], columns[hold], to[hold]
     counts = np.zeros((len(left), len(right)), "f4")
-    for start in range(0, len(values), 8192):
-        a, b = (np.zeros((len(s), min(8192, len(values) - start)), "f4") for s in (left, right))
-        keep, hold = (at >= start) & (at < start + 8192), (to >= start) & (to < start + 8192)
+    for start in range(0, len(values), 4096):
+        a, b = (np.zeros((len(s), min(4096, len(values) - start)), "f4") for s in (left, right))
+        keep, hold = (at >= start) & (at < start + 4096), (to >= start) & (to < start + 4096)
         a[rows[keep], at[keep] - start] = 1
         b[columns[hold], to[hold] - start] = 1
         counts += a @ b.T
@@ -152,13 +152,13 @@ def _spanning(alike: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _links(members: DataFrame, alike: Callable[[list, list, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def _links(members: DataFrame, alike: Callable[[list, list, np.ndarray, np.ndarray], np.ndarray], size: int) -> DataFrame:
     """Links (``a``, ``b``) between nodes of the same ``key``, as few as connect them.
 
     ``members``: ``key``, ``node``, ``size`` and the sorted ``values`` of each. A key's nodes
-    are dealt into blocks, and each pair of blocks is compared in one task.
+    are dealt into blocks of about ``size``, and each pair of blocks is compared in one task.
     """
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("members") / size).cast("int")
     counted = members.join(members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
     pairs = counted.select("*", block, blocks.alias("blocks")).withColumn(
@@ -251,7 +251,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5,
     nodes = materialize(sketched.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "distinct-sketches")
-    clusters = connected_components(_links(_listed(nodes), _estimated(percent)))
+    clusters = connected_components(_links(_listed(nodes), _estimated(percent), SKETCH_BLOCK))
 
     # The full sets of the clustered nodes, each from one document that has it.
     sources = clusters.join(nodes.select("node", F.col("doc_id").alias("source")), "node")
@@ -274,7 +274,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5,
 
     sets = materialize(texts.select("least", "node", "text").mapInArrow(
         full_sets, "key binary, node binary, size long, values array<long>"), "shingle-sets")
-    groups = connected_components(_links(sets, _exact(percent)))
+    groups = connected_components(_links(sets, _exact(percent), SET_BLOCK))
 
     grouped = sketched.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("least", "node"))
     least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripscope.llm import byte_bpe, near_copies, packing, token_files, warc
+from tripscope.llm import byte_bpe, near_copies, packing, repeats, token_files, warc
 from tripscope.session import scratch_path
 from tripscope.sources.tables import read_table
 
@@ -37,3 +38,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and the one of each group to keep."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that repeat."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = repeats.cut_texts(docs).withColumn("rest", F.sha2("rest", 256))
+    return repeats.document_digests(docs).join(changed, "text_sha256", "left").select(
+        "doc_id", "n_bytes", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")],
+        F.coalesce("rest", "text_sha256").alias("kept_sha256"))
