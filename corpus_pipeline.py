@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripscope.llm import packing
+from tripscope.llm import near_copies, packing, quality, repeats
 from tripscope.session import materialize
 from tripscope.sources.tables import read_table
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    model = quality.fit(docs, read_table(spark, data_dir, "labels"))
+    return quality.keep_good(docs, model)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    groups = near_copies.near_copy_groups(docs)
+    others = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that occur more than once."""
+    rest = repeats.remove_repeats(docs)
+    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens: where each piece of a document lies."""
     return packing.pack_pieces(packing.cut_documents(docs))
@@ -16,6 +36,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 #: Each stage works on all rows that the one before it has kept.
 STAGES = [
+    ("quality classifier", keep_good_documents),
+    ("near-copy removal", drop_near_copies),
+    ("repeated passage removal", drop_repeated_passages),
     ("best-fit packing", pack_documents),
 ]
 

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import byte_bpe, near_copies, packing, repeats, token_files, warc
+from tripscope.llm import (
+    byte_bpe,
+    main_text,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    topk,
+    vectors,
+    warc,
+)
 from tripscope.session import scratch_path
 from tripscope.sources.tables import read_table
 
@@ -47,3 +59,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.document_digests(docs).join(changed, "text_sha256", "left").select(
         "doc_id", "n_bytes", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")],
         F.coalesce("rest", "text_sha256").alias("kept_sha256"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest integer inner products of every 50th vector with all others."""
+    usable = vectors.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    whole = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x).cast("double")))
+    return topk.largest_products(whole, whole.where("id % 50 = 0"), 5).withColumn("score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others found for every 20th vector, by inner product."""
+    usable = vectors.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return neighbours.nearest_neighbours(usable, usable.where("id % 20 = 0"), 20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score_documents(docs, quality.fit(docs, read_table(spark, data_dir, "labels")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
