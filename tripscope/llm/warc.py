@@ -7,6 +7,7 @@ in ``WARC-Concurrent-To``; that is all that ties them together when archives are
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                ("refers-to-page-id", F.when(revisit, F.col("first").cast("string")))))
     # Each record ends with two line breaks, which the text writer puts behind every row.
     page.select(F.explode(F.array(response, request, metadata)).alias("value")) \
-        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", rows).text(path)
+        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", rows).text(path, compression="gzip")
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
@@ -116,7 +117,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for n in range(batch.num_rows):
                 rows, size = [], 0
-                for record in parse_records(batch.column("content")[n].as_py()):
+                for record in parse_records(gzip.decompress(batch.column("content")[n].as_py())):
                     rows.append(record)
                     size += len(record["payload"])
                     if size > 4 << 20:
