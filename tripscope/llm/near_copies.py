@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.llm.arrow import id_and_text, slices
+from tripscope.llm.arrow import id_and_text, int_lists, slices
 from tripscope.llm.components import connected_components
 from tripscope.session import materialize
 
@@ -82,7 +82,7 @@ def sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFra
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], "int64"),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], "binary"),
-                pa.array([s[:SKETCH].view("i8") for s in sets], pa.list_(pa.int64()))],
+                int_lists([s[:SKETCH].tobytes() for s in sets], 8)],
                 ["doc_id", "n_shingles", "node", "sketch"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(
