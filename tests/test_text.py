@@ -170,7 +170,7 @@ def tags_py(texts, lexicon):
 
 
 def test_aspect_tagging(spark, sf_dir, clean):
-    want = tags_py({c for *_, c in clean}, lexicons.STAR_ASPECT_LEXICON)
+    want = tags_py({c for *_, c in clean}, lexicons.ASPECT_LEXICON)
     got = defaultdict(list)
     for r in plan.aspect_tagging(spark, sf_dir).collect():
         got[r["comment"]].append(r["aspect_name"])
@@ -204,7 +204,7 @@ def test_star_profile(spark, sf_dir, clean):
            for r in plan.star_profile_text_job(spark, sf_dir).collect()}
     assert got == {k: (f, (votes[k] > 0) - (votes[k] < 0)) for k, f in freq.items()}
 
-    tags = tags_py({c for *_, c in rated}, lexicons.STAR_ASPECT_LEXICON)
+    tags = tags_py({c for *_, c in rated}, lexicons.ASPECT_LEXICON)
     stars, words = defaultdict(list), defaultdict(Counter)
     for name, _, star, c in rated:
         for a in tags[c]:
@@ -238,7 +238,7 @@ def test_occurrence_profile(spark, sf_dir, clean, spots, scores):
            for r in plan.occurrence_profile_text_job(spark, sf_dir).collect()}
     assert got == want
 
-    tags = tags_py({c for _, c, _ in rows}, lexicons.OCCURRENCE_ASPECT_LEXICON)
+    tags = tags_py({c for _, c, _ in rows}, lexicons.ASPECT_LEXICON)
     acc, words = defaultdict(list), defaultdict(Counter)
     for sid, c, p in rows:
         if not toks[c]:
@@ -273,7 +273,7 @@ def test_review_profile(spark, sf_dir, clean, scores):
     ordered = sorted(got_rows, key=lambda r: (r["scenic_id"], -r["frequency"], r["word"]))
     assert [r["id"] for r in ordered] == list(range(1, len(ordered) + 1))
 
-    tags = tags_py({c for _, c, _ in rows}, lexicons.REVIEW_ASPECT_LEXICON)
+    tags = tags_py({c for _, c, _ in rows}, lexicons.ASPECT_LEXICON)
     acc, words = defaultdict(list), defaultdict(Counter)
     for sid, c, p in rows:
         if not toks[c]:
@@ -311,7 +311,7 @@ def test_word_cloud_by_period(spark, sf_dir, clean, spots):
 def test_aspect_scores_by_period(spark, sf_dir, clean, spots):
     rows = [(spots[n], t, s, c) for n, t, s, c in clean if n in spots and s is not None]
     toks = tokens_of({c for *_, c in rows}, "star")
-    tags = tags_py({c for *_, c in rows}, lexicons.STAR_ASPECT_LEXICON)
+    tags = tags_py({c for *_, c in rows}, lexicons.ASPECT_LEXICON)
     stars, words = defaultdict(list), defaultdict(Counter)
     for sid, t, s, c in rows:
         for period in ((t.year, t.month), (t.year, None), (None, None)):

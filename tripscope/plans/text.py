@@ -26,14 +26,14 @@ from tripscope.session import materialize
 from tripscope.sources.tables import read_table
 
 STOPWORDS = {
-    "star": lexicons.STAR_STOPWORDS,
-    "occurrence": lexicons.OCCURRENCE_STOPWORDS,
-    "review": lexicons.REVIEW_STOPWORDS,
+    "star": lexicons.STOPWORDS,
+    "occurrence": lexicons.STOPWORDS,
+    "review": lexicons.STOPWORDS,
 }
 LEXICONS = {
-    "star": lexicons.STAR_ASPECT_LEXICON,
-    "occurrence": lexicons.OCCURRENCE_ASPECT_LEXICON,
-    "review": lexicons.REVIEW_ASPECT_LEXICON,
+    "star": lexicons.ASPECT_LEXICON,
+    "occurrence": lexicons.ASPECT_LEXICON,
+    "review": lexicons.ASPECT_LEXICON,
 }
 
 
@@ -155,7 +155,7 @@ def run_sentiment_model_fit(spark: SparkSession, data_dir: str, out_path: str) -
 
 def aspect_tagging(spark: SparkSession, data_dir: str, lexicon=None) -> DataFrame:
     """Travel aspects mentioned by each distinct clean review text."""
-    pairs = lexicons.lexicon_pairs(lexicon or lexicons.STAR_ASPECT_LEXICON)
+    pairs = lexicons.lexicon_pairs(lexicon or lexicons.ASPECT_LEXICON)
     return text.tag_aspects(reviews.clean_review_rows(spark, data_dir), pairs)
 
 
