@@ -27,6 +27,8 @@ UNKNOWN_REGION = "Unknown"
 
 CITY_RANK_COLUMNS = ("country", "city", "peopleNum", "hotSpot", "crawled_at")
 HOTEL_COLUMNS = ("title", "region", "price", "score", "crawled_at")
+# What a coordinate looks like; a cast alone would also take "116.4d" and "NaN".
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ATTRACTION_COLUMNS = ("city", "spot_name", "star", "lng", "lat", "crawled_at")
 TICKET_COLUMNS = ("ticket_name", "region", "ticket_price", "sold_count", "crawled_at")
 GUIDE_COLUMNS = ("city_name", "spot_name", "guide_count", "crawled_at")
@@ -85,8 +87,7 @@ def attraction_details(feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY)).alias("city"),
         F.col("spot_name").alias("name"),
         F.coalesce(score, F.lit(0).cast(PARSE_DECIMAL)).alias("score"),
-        F.col("lng").try_cast("double").alias("lng"),
-        F.col("lat").try_cast("double").alias("lat"),
+        *[F.when(F.col(c).rlike(PLAIN_NUMBER), F.col(c).try_cast("double")).alias(c) for c in ("lng", "lat")],
         "crawled_at",
     )
     best = latest_per_key(rows, ["city", "name"], ["crawled_at", "score", "lng", "lat"])

@@ -116,11 +116,11 @@ def refresh_attraction_metrics(scenic_spot: DataFrame, review_fact: DataFrame) -
     )
 
 
-def approx_reviewers(review_fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per attraction: estimated distinct known reviewers (HyperLogLog++),
-    within a few ``rsd`` of the exact count."""
-    return review_fact.groupBy("scenic_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("reviewers"))
+def approx_reviewers(review_fact: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per attraction: estimated distinct known reviewers, from a HyperLogLog sketch of
+    2 ** ``log_buckets`` buckets that counts small groups exactly."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets)))
+    return review_fact.groupBy("scenic_id").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("reviewers"))
 
 
 def approx_price_quantiles(review_fact: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -36,7 +36,10 @@ def feed_as_raw_reviews(feed: DataFrame) -> DataFrame:
 def star_value(star_text: Column) -> Column:
     """The star text trimmed, read as a decimal number and truncated toward zero;
     NULL when it is not a number."""
-    return py_strip(star_text).try_cast(PARSE_DECIMAL).try_cast("int")
+    text = py_strip(star_text)
+    # Digits behind the point are cut off as text, since a cast to decimal would round them.
+    whole = F.when(text.rlike(r"^[+-]?[0-9]+[.][0-9]*$"), F.regexp_extract(text, "^[+-]?[0-9]+", 0)).otherwise(text)
+    return whole.try_cast(PARSE_DECIMAL).try_cast("int")
 
 
 def parse_review_times(raw: DataFrame) -> DataFrame:

@@ -250,7 +250,7 @@ def learn_vocabulary(texts: DataFrame, text_col: str = "comment", min_len: int =
     parts = counts.select(F.col("g").alias("p"), F.col("cnt").alias("pc"))
     scored = (splits.join(parts.withColumnRenamed("p", "a").withColumnRenamed("pc", "ca"), "a")
                     .join(parts.withColumnRenamed("p", "b").withColumnRenamed("pc", "cb"), "b")
-                    .select("g", "cnt", F.log(F.col("cnt") * total / (F.col("ca") * F.col("cb"))).alias("pmi")))
+                    .select("g", "cnt", (F.log("cnt") + F.log(total) - F.log("ca") - F.log("cb")).alias("pmi")))
     best = scored.groupBy("g", "cnt").agg(F.min("pmi").alias("pmi"))
     return best.where(F.col("pmi") >= min_pmi).select(F.col("g").alias("word"), "cnt", "pmi")
 
@@ -441,7 +441,7 @@ def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame,
         F.sum("star_sum").alias("_s"), F.sum("n").alias("_n"), F.sum("pos").alias("_pos"))
     scored = scores.select(
         "scenic_id", "aspect_name", "y", "m", *period_keys,
-        mean_half_up(F.col("_s"), F.col("_n"), 2).cast("decimal(3,2)").alias("score"),
+        mean_half_up(F.col("_s"), F.col("_n"), 2).try_cast("decimal(3,2)").alias("score"),
         F.col("_n").cast("int").alias("comment_count"),
         mean_half_up(F.lit(100) * F.col("_pos"), F.col("_n"), 2).cast("decimal(5,2)").alias("positive_ratio"))
     counts = tagged.join(occ, key).groupingSets(
