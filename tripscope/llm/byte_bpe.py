@@ -27,7 +27,7 @@ from tripscope.llm.word_tokens import vocabulary_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States, words and token pairs a worker keeps; a table that is full starts anew.
-KEPT = 400_000
+KEPT = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -200,14 +200,18 @@ class ByteBpe:
         if held:
             yield held.decode("utf-8", "replace")
 
+    def text(self, ids: np.ndarray) -> str:
+        return "".join(self.decode(ids.tolist()))
+
     def _state(self, held: bytes) -> dict[int, tuple[str, bytes]]:
         return self._decoding.setdefault(held, {})
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte_bpe_50k.tiktoken",
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     decoded: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text; an empty or NULL text has none.
-    Rows that repeat, or have no id, give a row each."""
+    Rows that repeat, or have no id, give a row each. With ``decoded`` there is also the
+    ``text`` that the ids give back, made by the same worker as the ids."""
     path = vocabulary_file(ranks, tokenizer_dir)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +219,12 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, ranks: s
         for whole in batches:
             for batch in slices(whole):
                 ids = [bpe.encode(t.decode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), int_lists(ids)], ["doc_id", "ids"])
+                back = [pa.array([bpe.text(np.frombuffer(x, "<i4")) for x in ids], "string")] if decoded else []
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), int_lists(ids), *back],
+                                                 ["doc_id", "ids", *["text"] * decoded])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>")
+    return id_and_text(docs, id_col, text_col).mapInArrow(
+        encode, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte_bpe_50k.tiktoken",
@@ -234,7 +241,7 @@ def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, ranks
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 own = offsets[at:at + 257].tolist()
-                texts = ["".join(bpe.decode(values[a:b].tolist())) for a, b in zip(own[:-1], own[1:], strict=True)]
+                texts = [bpe.text(values[a:b]) for a, b in zip(own[:-1], own[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, "string")], [*part.schema.names, "text"])
 
     return kept.mapInArrow(decode, f"{schema}, text string")

@@ -24,8 +24,7 @@ from tripscope.sources.tables import read_table
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text they decode to."""
-    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"))
-    return byte_bpe.digests(byte_bpe.decode_documents(encoded))
+    return byte_bpe.digests(byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), decoded=True))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
