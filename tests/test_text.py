@@ -88,7 +88,7 @@ VOCAB = lexicons.default_vocabulary()
 
 
 def tokens_of(texts, profile):
-    stop = set(plan.STOPWORDS[profile])
+    stop = set(lexicons.STOPWORDS)
     return {t: py_segment(t, VOCAB, stop, profile) for t in texts}
 
 
@@ -101,11 +101,11 @@ def test_segmentation_cases():
 def test_segment_expression_matches_rule(spark):
     # made-up snippets covering mixed scripts, digits, punctuation and spacing
     texts = ["风景很好,我们 排队时间太长了ok夜景", "KTV不错！！２０２４年 abc_12 3", "　好吃 …… 吃",
-             "emoji😀真的 好玩 ok!!", "a\tb\nc 12345 x1"]
+             "emoji😀真的 好玩 ok!!", "a\tb\nc 12345 x1", "好玩\U00100000\U00100001好玩 \U0010fffd\U0010fffd"]
     vocab = ["排队时间", "排队", "风景", "不错", "好吃", "真的", "好玩"]
     df = spark.createDataFrame([(t,) for t in texts], "comment string")
     for profile in ("star", "occurrence", "review"):
-        stop = plan.STOPWORDS[profile]
+        stop = lexicons.STOPWORDS
         got = {r["comment"]: r["toks"] for r in
                df.select("comment", ops.segment(df["comment"], vocab, stop, profile).alias("toks")).collect()}
         for t in texts:
@@ -392,3 +392,16 @@ def test_learned_counts_are_exact(spark):
     rows = {r["word"]: r["cnt"] for r in ops.learn_vocabulary(df, min_count=1, min_pmi=-100).collect()}
     # distinct texts: "缆车缆车,缆" and "缆车"; n-grams counted once per distinct text occurrence
     assert rows["缆车"] == 3 and rows["车缆"] == 1 and rows["缆车缆"] == 1 and rows["缆车缆车"] == 1
+
+
+def test_word_lists_change_a_job(spark, sf_dir, out_dir):
+    cloud = {r["word"] for r in plan.star_profile_text_job(spark, sf_dir).select("word").distinct().collect()}
+    left_out, kept = sorted(w for w in cloud if len(w) == 2 and w in VOCAB)[:2]
+    with open(f"{out_dir}/stop.txt", "w", encoding="utf-8") as f:
+        f.write(left_out + "\n")
+    words = plan.WordLists(vocabulary=[left_out, kept], aspects={"one": [kept]}).with_stopword_file(
+        spark, f"{out_dir}/stop.txt")
+    got = {r["word"] for r in plan.star_profile_text_job(spark, sf_dir, words=words).select("word").distinct().collect()}
+    assert kept in got and left_out not in got
+    assert not {w for w in got if w in VOCAB} - {kept}
+    assert {r["aspect_name"] for r in plan.aspect_tagging(spark, sf_dir, words).collect()} == {"one"}

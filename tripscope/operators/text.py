@@ -37,10 +37,9 @@ def _is_cjk_word(word: str) -> bool:
     return bool(word) and all("一" <= ch <= "鿿" for ch in word)
 
 
-# Vocabulary characters are renumbered into plane 16's private-use area before
-# matching (text never carries those code points in practice).
+# The characters of Chinese runs, and no others, are renumbered into plane 16's
+# private-use area before words are matched.
 CODE_BASE = 0x100000
-CODE_CLASS = "\\x{100000}-\\x{10fffd}"
 
 
 def _trie(words: Iterable[str]) -> str:
@@ -92,19 +91,15 @@ class VocabularyCode:
         return F.translate(token, self.target, self.source) if self.source else token
 
 
-def token_pattern(code: VocabularyCode, profile: str = "star") -> str:
-    """The Java regex whose successive matches over an encoded text are its
-    tokens of two or more characters: the longest vocabulary word at a Chinese
-    (U+4E00-U+9FFF) position; maximal runs of other letters, digits and ``_``;
-    outside the star profile, maximal runs of other non-space characters.
-    A Chinese position where no word starts yields a one-character token, which
-    is never kept, so the scan simply moves on."""
+def run_pattern(profile: str = "star") -> str:
+    """The Java regex whose successive matches over a text are its maximal runs of
+    Chinese (U+4E00-U+9FFF), of other letters, digits and ``_`` and, outside the
+    star profile, of other non-space characters."""
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
-    parts = [code.words_pattern] if code.words_pattern else []
-    parts.append(f"[[\\p{{L}}\\p{{N}}_]&&[^{CJK}{CODE_CLASS}]]+")
+    parts = [f"[{CJK}]+", f"[[\\p{{L}}\\p{{N}}_]&&[^{CJK}]]+"]
     if profile != "star":
-        parts.append(f"[^{WHITESPACE_CLASS}\\p{{L}}\\p{{N}}_{CJK}{CODE_CLASS}]+")
+        parts.append(f"[^{WHITESPACE_CLASS}\\p{{L}}\\p{{N}}_{CJK}]+")
     return "|".join(parts)
 
 
@@ -120,7 +115,12 @@ def segment(text: Column, vocabulary: Iterable[str], stopwords: Iterable[str],
     source = text
     if profile == "star":
         source = F.regexp_replace(text, f"[^\\p{{L}}\\p{{N}}_{CJK}]", " ")
-    raw = F.regexp_extract_all(code.encode(source), F.lit(token_pattern(code, profile)), 0)
+    runs = F.regexp_extract_all(source, F.lit(run_pattern(profile)), 0)
+
+    def cut(run: Column) -> Column:
+        # A Chinese character where no word starts is a token of its own, and those are dropped.
+        words = F.regexp_extract_all(code.encode(run), F.lit(code.words_pattern or "(?!)"), 0)
+        return F.when(run.rlike(f"\\A[{CJK}]"), F.transform(words, code.decode)).otherwise(F.array(run))
     stop = sorted(set(stopwords))
     stop_arr = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
 
@@ -129,7 +129,12 @@ def segment(text: Column, vocabulary: Iterable[str], stopwords: Iterable[str],
         if profile == "star":
             ok = ok & ~t.rlike("\\A\\p{Nd}+\\z")
         return ok
-    return F.filter(F.transform(raw, code.decode), keep)
+    return F.filter(F.flatten(F.transform(runs, cut)), keep)
+
+
+def text_key(text: Column) -> Column:
+    """A key of fixed length for a text, equal for equal texts; NULL for NULL."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def tokenize(texts: DataFrame, vocabulary: Iterable[str], stopwords: Iterable[str],
@@ -159,21 +164,17 @@ def star_vote_counts(clean: DataFrame) -> DataFrame:
         "star", star_vote(F.col("star")).alias("vote"), "reviews")
 
 
-def fit_sentiment_model(clean: DataFrame, tokens: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def fit_sentiment_model(clean: DataFrame, tokens: DataFrame, key: str = "comment") -> DataFrame:
     """Multinomial naive Bayes with add-one smoothing on star-labelled reviews.
 
     Training rows are clean reviews voting +1 or -1, each row counted. One row
     per training token with its occurrences in positive and negative reviews and
     ``weight = ln((pos+1)/(Tp+V)) - ln((neg+1)/(Tn+V))``, plus one row with a
-    NULL word holding the prior ``ln(P/N)`` and P, N as counts."""
+    NULL word holding the prior ``ln(P/N)`` and P, N as counts. ``key`` names the
+    column of both inputs that holds the text or stands for it."""
     vote = star_vote(F.col("star"))
-    per_text = clean.where(vote.isin(1, -1)).groupBy("comment").agg(
+    per_text = clean.where(vote.isin(1, -1)).groupBy(key).agg(
         F.count_if(vote == 1).alias("pos_n"), F.count_if(vote == -1).alias("neg_n"))
-    key = "comment"
-    if texts is not None:
-        # tokens keyed by text id: label counts move from the text to its id
-        per_text = per_text.join(texts.select("comment", "text_key"), "comment").drop("comment")
-        key = "text_key"
     # Each token row is one occurrence, so summing the text's class counts over
     # token rows gives occurrences per class without a (text, word) pre-count.
     labelled = tokens.select(key, "word").join(per_text, key)
@@ -292,10 +293,11 @@ def top_keywords(counts: DataFrame, group_cols: Sequence[str], k: int, sep: str,
 
 # --------------------------------------------------------------- word clouds
 
-def review_groups(reviews: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
-    """Reduce review rows to one row per (keys..., comment) with ``n`` rows and the
+def review_groups(reviews: DataFrame, keys: Sequence[str], sums: dict[str, Column],
+                  text: str = "comment") -> DataFrame:
+    """Reduce review rows to one row per (keys..., text) with ``n`` rows and the
     given sums. Repeated crawls collapse here, before any join with tokens."""
-    return reviews.groupBy(*keys, "comment").agg(
+    return reviews.groupBy(*keys, text).agg(
         F.count(F.lit(1)).alias("n"), *[expr.alias(name) for name, expr in sums.items()])
 
 
@@ -396,12 +398,12 @@ def aspect_scores_from_p(groups: DataFrame, tags: DataFrame, occ: DataFrame, sca
 PERIOD_SETS = (["y", "m"], ["y"], [])
 
 
-def period_groups(reviews: DataFrame, key: str, sums: dict[str, Column]) -> DataFrame:
+def period_groups(reviews: DataFrame, key: str, sums: dict[str, Column], text: str = "comment") -> DataFrame:
     """Reviews with a time reduced to one row per (key, year ``y``, month ``m``,
-    comment) with ``n`` rows and the given sums; rows without a time are left out."""
+    text) with ``n`` rows and the given sums; rows without a time are left out."""
     timed = reviews.where(F.col("comment_time").isNotNull()).withColumn("y", F.year("comment_time")) \
         .withColumn("m", F.month("comment_time"))
-    return review_groups(timed, [key, "y", "m"], sums)
+    return review_groups(timed, [key, "y", "m"], sums, text)
 
 
 def period_vote_sums() -> dict[str, Column]:

@@ -11,12 +11,13 @@ three profiles.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions import lexicons
-from tripscope.functions.text import py_strip
 from tripscope.operators import relate, summaries, text
 from tripscope.operators.lookups import ranked_top
 from tripscope.plans import destinations, reviews
@@ -25,46 +26,50 @@ from tripscope.sources.jdbc import write_jdbc
 from tripscope.session import materialize
 from tripscope.sources.tables import read_table
 
-STOPWORDS = {
-    "star": lexicons.STOPWORDS,
-    "occurrence": lexicons.STOPWORDS,
-    "review": lexicons.STOPWORDS,
-}
-LEXICONS = {
-    "star": lexicons.ASPECT_LEXICON,
-    "occurrence": lexicons.ASPECT_LEXICON,
-    "review": lexicons.ASPECT_LEXICON,
-}
+KEY = "text_key"
 
 
-KEY = "text_key"
+@dataclass(frozen=True)
+class WordLists:
+    """What a text job knows about words: the vocabulary that Chinese text is cut
+    into, the stop words to leave out, and the keywords of each aspect."""
+
+    vocabulary: Collection[str] = lexicons.default_vocabulary()
+    stopwords: Collection[str] = lexicons.STOPWORDS
+    aspects: Mapping[str, Collection[str]] = field(default_factory=lambda: lexicons.ASPECT_LEXICON)
+
+    def with_stopword_file(self, spark: SparkSession, path: str) -> WordLists:
+        """These lists with the stop words of a text file, one a line, added."""
+        words = text.stopword_table(spark, self.stopwords, path).collect()
+        return replace(self, stopwords=tuple(sorted(row["word"] for row in words)))
+
+
+WORDS = WordLists()
 
 
 class TextRun:
     """Shared inputs of one text job over a set of clean reviews.
 
-    Every distinct review text gets a compact ``text_key`` once per job, and the
-    token, tag, score and group tables are keyed by it, so joins shuffle 8-byte
-    keys instead of whole texts. Token tables and sentiment scores feed several
-    later steps (the model, its scores, word clouds, aspect keywords), so each
-    is computed once and materialized to the shared checkpoint folder."""
-
-    def __init__(self, clean: DataFrame, vocabulary=None):
-        # The clean reviews feed tokens, tags, groups and ids; parse the feed once.
-        self.clean = materialize(clean, "clean-reviews")
-        # Ids are assigned on the written distinct texts, so they stay fixed for the job.
-        distinct = self.clean.select("comment").where(F.col("comment").isNotNull()).distinct()
-        self.texts = materialize(distinct.withColumn(KEY, F.monotonically_increasing_id()), "texts")
-        self.vocabulary = vocabulary
+    A hash of fixed length stands for each review text, in the review rows as in the
+    token, tag, score and group tables. The text itself is kept once per distinct
+    text, for segmentation, tagging and results that show it. Tables that feed several
+    later steps are computed once and written to the shared checkpoint folder."""
+
+    def __init__(self, clean: DataFrame, words: WordLists = WORDS):
+        keyed = clean.withColumn(KEY, text.text_key(F.col("comment")))
+        self.reviews = materialize(
+            keyed.select("scenic_name", "comment_time", "star", KEY).where(F.col(KEY).isNotNull()), "keyed-reviews")
+        self.texts = materialize(keyed.select(KEY, "comment").where(F.col(KEY).isNotNull()).distinct(), "texts")
+        self.words = words
         self._tokens: dict[str, DataFrame] = {}
         self._model: DataFrame | None = None
         self._scores: DataFrame | None = None
+        self._tags: DataFrame | None = None
         self.groups: dict[str, DataFrame] = {}
 
     def tokens(self, profile: str) -> DataFrame:
         if profile not in self._tokens:
-            vocab = lexicons.default_vocabulary() if self.vocabulary is None else self.vocabulary
-            words = text.segment(F.col("comment"), vocab, STOPWORDS[profile], profile)
+            words = text.segment(F.col("comment"), self.words.vocabulary, self.words.stopwords, profile)
             tokens = self.texts.select(KEY, F.posexplode(words).alias("pos", "word"))
             self._tokens[profile] = materialize(tokens, f"tokens-{profile}")
         return self._tokens[profile]
@@ -74,7 +79,7 @@ class TextRun:
 
     def model(self) -> DataFrame:
         if self._model is None:
-            self._model = materialize(text.fit_sentiment_model(self.clean, self.tokens("star"), self.texts),
+            self._model = materialize(text.fit_sentiment_model(self.reviews, self.tokens("star"), KEY),
                                       "sentiment-model")
         return self._model
 
@@ -84,16 +89,11 @@ class TextRun:
                                        "sentiment-scores")
         return self._scores
 
-    def tags(self, profile: str) -> DataFrame:
-        key = f"tags-{profile}"
-        if key not in self.groups:
-            self.groups[key] = materialize(
-                text.tag_aspects(self.texts, lexicons.lexicon_pairs(LEXICONS[profile]), "comment", KEY), key)
-        return self.groups[key]
-
-    def keyed(self, groups: DataFrame) -> DataFrame:
-        """Swap the text of already reduced review groups for its key."""
-        return groups.join(self.texts, "comment").drop("comment")
+    def tags(self) -> DataFrame:
+        if self._tags is None:
+            self._tags = materialize(
+                text.tag_aspects(self.texts, lexicons.lexicon_pairs(self.words.aspects), "comment", KEY), "tags")
+        return self._tags
 
     def scores_by_text(self) -> DataFrame:
         return self.scores().join(self.texts, KEY).select("comment", "p")
@@ -103,17 +103,10 @@ def _as_of(as_of: dt.date | None) -> Column:
     return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
 
 
-def profile_tokens(clean: DataFrame, profile: str, vocabulary=None, stopwords=None) -> DataFrame:
-    """Tokens of every distinct clean review text under a profile."""
-    vocab = lexicons.default_vocabulary() if vocabulary is None else vocabulary
-    stop = STOPWORDS[profile] if stopwords is None else stopwords
-    return text.tokenize(clean, vocab, stop, profile)
-
-
 def review_tokens(spark: SparkSession, data_dir: str, profile: str = "star",
-                  vocabulary=None, stopwords=None) -> DataFrame:
+                  words: WordLists = WORDS) -> DataFrame:
     """Positioned tokens ``(comment, pos, word)`` of each distinct clean review text."""
-    return profile_tokens(reviews.clean_review_rows(spark, data_dir), profile, vocabulary, stopwords)
+    return text.tokenize(reviews.clean_review_rows(spark, data_dir), words.vocabulary, words.stopwords, profile)
 
 
 def script_run_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,25 +120,25 @@ def star_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.star_vote_counts(reviews.clean_review_rows(spark, data_dir))
 
 
-def sentiment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_model_fit(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Naive Bayes weights per training token, plus the prior row."""
-    run = TextRun(reviews.clean_review_rows(spark, data_dir))
-    return text.fit_sentiment_model(run.clean, run.tokens("star"), run.texts)
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
+    return text.fit_sentiment_model(run.reviews, run.tokens("star"), KEY)
 
 
-def sentiment_scores(clean: DataFrame, model: DataFrame | None = None) -> DataFrame:
+def sentiment_scores(clean: DataFrame, model: DataFrame | None = None, words: WordLists = WORDS) -> DataFrame:
     """``(comment, p)`` per distinct clean review text, with a given model or one
     fitted on the same reviews."""
-    run = TextRun(clean)
+    run = TextRun(clean, words)
     if model is None:
         return run.scores_by_text()
     scores = text.score_sentiment(run.texts, run.tokens("star"), model, KEY)
     return scores.join(run.texts, KEY).select("comment", "p")
 
 
-def sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_scoring(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Probability of being positive for each distinct clean review text."""
-    return sentiment_scores(reviews.clean_review_rows(spark, data_dir))
+    return sentiment_scores(reviews.clean_review_rows(spark, data_dir), words=words)
 
 
 def run_sentiment_model_fit(spark: SparkSession, data_dir: str, out_path: str) -> None:
@@ -153,24 +146,23 @@ def run_sentiment_model_fit(spark: SparkSession, data_dir: str, out_path: str) -
     sentiment_model_fit(spark, data_dir).write.mode("overwrite").parquet(out_path)
 
 
-def aspect_tagging(spark: SparkSession, data_dir: str, lexicon=None) -> DataFrame:
+def aspect_tagging(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Travel aspects mentioned by each distinct clean review text."""
-    pairs = lexicons.lexicon_pairs(lexicon or lexicons.ASPECT_LEXICON)
-    return text.tag_aspects(reviews.clean_review_rows(spark, data_dir), pairs)
+    return text.tag_aspects(reviews.clean_review_rows(spark, data_dir), lexicons.lexicon_pairs(words.aspects))
 
 
 # ------------------------------------------------------------ star profile
 
 def _star_groups(run: TextRun) -> DataFrame:
-    """Rated clean reviews with generated ids, one row per (scenic_id, comment)
+    """Rated clean reviews with generated ids, one row per (scenic_id, text)
     with row count, star sum and vote sum."""
     if "star" not in run.groups:
-        rated = run.clean.where(F.col("star").isNotNull())
+        rated = run.reviews.where(F.col("star").isNotNull())
         by_name = text.review_groups(rated, ["scenic_name"], {
             "star_sum": F.sum("star"),
-            "votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))})
-        ids = reviews.attraction_dimension(run.clean).select("scenic_name", "scenic_id")
-        groups = run.keyed(relate.attach_ids_by_name(by_name, ids).drop("scenic_name"))
+            "votes": F.sum(F.coalesce(text.star_vote(F.col("star")), F.lit(0)))}, KEY)
+        ids = reviews.attraction_dimension(run.reviews).select("scenic_name", "scenic_id")
+        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
         run.groups["star"] = materialize(groups, "groups-star")
     return run.groups["star"]
 
@@ -182,21 +174,25 @@ def star_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextRun
 
 def star_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    return text.aspect_scores_by_stars(_star_groups(run), run.tags("star"), run.occurrences("star"), 10, ",", KEY)
+    return text.aspect_scores_by_stars(_star_groups(run), run.tags(), run.occurrences("star"), 10, ",", KEY)
 
 
-def star_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def star_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                          words: WordLists = WORDS) -> DataFrame:
     """Per-attraction word cloud with sentiment from star votes."""
-    return star_word_cloud(reviews.clean_review_rows(spark, data_dir), as_of)
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return star_word_cloud(clean, as_of, TextRun(clean, words))
 
 
-def aspect_scores_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def aspect_scores_by_stars(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Per attraction and aspect: mean star and the ten most frequent words."""
-    return star_aspect_scores(reviews.clean_review_rows(spark, data_dir))
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return star_aspect_scores(clean, TextRun(clean, words))
 
 
 def run_star_profile_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None,
-                         jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> None:
+                         jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+                         words: WordLists = WORDS) -> None:
     """Write the star-profile word cloud, aspect scores and the attraction
     dimension they are numbered by (CSV with headers), and optionally publish
     the word cloud and aspect rows to relational tables."""
@@ -205,22 +201,22 @@ def run_star_profile_job(spark: SparkSession, data_dir: str, out_dir: str, as_of
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     write_report_csv(reviews.attraction_dimension(clean), f"{out}/scenic_list")
-    run = TextRun(clean)
-    write_report_csv(star_word_cloud(clean, as_of, run), f"{out}/scenic_word_cloud")
-    write_report_csv(star_aspect_scores(clean, run), f"{out}/scenic_aspect_analysis")
-    if jdbc_url:
-        cloud = spark.read.option("header", True).csv(f"{out}/scenic_word_cloud")
-        aspects = spark.read.option("header", True).csv(f"{out}/scenic_aspect_analysis")
-        write_jdbc(cloud, jdbc_url, "scenic_word_cloud", jdbc_properties)
-        write_jdbc(aspects, jdbc_url, "scenic_aspect_analysis", jdbc_properties)
+    run = TextRun(clean, words)
+    reports = {"scenic_word_cloud": star_word_cloud(clean, as_of, run),
+               "scenic_aspect_analysis": star_aspect_scores(clean, run)}
+    for name, report in reports.items():
+        write_report_csv(report, f"{out}/{name}")
+        if jdbc_url:
+            written = spark.read.schema(report.schema).option("header", True).csv(f"{out}/{name}")
+            write_jdbc(written, jdbc_url, name, jdbc_properties)
 
 
-def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str, words: WordLists = WORDS) -> None:
     """Headerless TSV bulk-load files with the row key first: reviews,
     aspect rows keyed ``scenic_id_aspect`` and word rows keyed ``scenic_id_word``."""
     out = out_dir.rstrip("/")
     clean = reviews.clean_review_rows(spark, data_dir)
-    run = TextRun(clean)
+    run = TextRun(clean, words)
     write_bulk_tsv(reviews.review_bulk_rows(clean), f"{out}/reviews",
                    ["rowkey", "scenic_name", "comment_time", "year", "month", "day", "star", "comment"])
     aspects = star_aspect_scores(clean, run).withColumn(
@@ -235,9 +231,9 @@ def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 
 def _occurrence_groups(run: TextRun, spots: DataFrame) -> DataFrame:
     if "occurrence" not in run.groups:
-        by_name = text.review_groups(run.clean, ["scenic_name"], {})
+        by_name = text.review_groups(run.reviews, ["scenic_name"], {}, KEY)
         ids = relate.name_to_greatest_id(spots, "scenic_name", "scenic_id")
-        groups = run.keyed(relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name"))
+        groups = relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
         run.groups["occurrence"] = materialize(text.with_p_sum(groups, run.scores(), 0.5, KEY),
                                                "groups-occurrence")
     return run.groups["occurrence"]
@@ -252,24 +248,26 @@ def occurrence_word_cloud(clean: DataFrame, spots: DataFrame, as_of: dt.date | N
 
 def occurrence_aspect_scores(clean: DataFrame, spots: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    return text.aspect_scores_from_p(_occurrence_groups(run, spots), run.tags("occurrence"),
+    return text.aspect_scores_from_p(_occurrence_groups(run, spots), run.tags(),
                                      run.occurrences("occurrence"), "one_to_five", 5, "、", KEY)
 
 
-def occurrence_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def occurrence_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                                words: WordLists = WORDS) -> DataFrame:
     """Word cloud of reviews of known attractions, sentiment by occurrence."""
-    return occurrence_word_cloud(reviews.clean_review_rows(spark, data_dir),
-                                 read_table(spark, data_dir, "scenic_spot"), as_of)
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return occurrence_word_cloud(clean, read_table(spark, data_dir, "scenic_spot"), as_of, TextRun(clean, words))
 
 
-def aspect_scores_one_to_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def aspect_scores_one_to_five(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Per known attraction and aspect: sentiment on a 1-5 scale and five top words."""
-    return occurrence_aspect_scores(reviews.clean_review_rows(spark, data_dir),
-                                    read_table(spark, data_dir, "scenic_spot"))
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return occurrence_aspect_scores(clean, read_table(spark, data_dir, "scenic_spot"), TextRun(clean, words))
 
 
 def run_occurrence_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
-                               attractions: DataFrame | None = None, as_of: dt.date | None = None) -> int:
+                               attractions: DataFrame | None = None, as_of: dt.date | None = None,
+                               words: WordLists = WORDS) -> int:
     """Write the occurrence-profile word cloud and 1-5 aspect scores as CSV.
 
     ``attractions`` is the (scenic_id, scenic_name) dimension, for example loaded
@@ -280,7 +278,7 @@ def run_occurrence_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
     clean = reviews.clean_review_rows(spark, data_dir)
     spots = attractions if attractions is not None else read_table(spark, data_dir, "scenic_spot")
     _, misses = reviews.known_attraction_matches(clean, spots)
-    run = TextRun(clean)
+    run = TextRun(clean, words)
     write_report_csv(occurrence_word_cloud(clean, spots, as_of, run), f"{out}/scenic_word_cloud")
     write_report_csv(occurrence_aspect_scores(clean, spots, run), f"{out}/scenic_aspect_analysis")
     return int(misses.first()["unmatched"])
@@ -290,11 +288,10 @@ def run_occurrence_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 def _review_groups(run: TextRun) -> DataFrame:
     if "review" not in run.groups:
-        clean = run.clean
-        ids = relate.assign_dense_ids(clean, "scenic_name", "scenic_id")
-        kept = clean.where(py_strip(F.col("comment")) != "")
-        by_name = text.review_groups(kept, ["scenic_name"], {})
-        groups = run.keyed(relate.attach_ids_by_name(by_name, ids).drop("scenic_name"))
+        # Blank texts have neither words nor aspects, so they add nothing to what is built on the groups.
+        ids = relate.assign_dense_ids(run.reviews, "scenic_name", "scenic_id")
+        by_name = text.review_groups(run.reviews, ["scenic_name"], {}, KEY)
+        groups = relate.attach_ids_by_name(by_name, ids).drop("scenic_name")
         run.groups["review"] = materialize(text.with_p_sum(groups, run.scores(), None, KEY), "groups-review")
     return run.groups["review"]
 
@@ -309,28 +306,31 @@ def review_word_cloud(clean: DataFrame, as_of: dt.date | None = None, run: TextR
 
 def review_aspect_scores(clean: DataFrame, run: TextRun | None = None) -> DataFrame:
     run = run or TextRun(clean)
-    scores = text.aspect_scores_from_p(_review_groups(run), run.tags("review"), run.occurrences("review"),
+    scores = text.aspect_scores_from_p(_review_groups(run), run.tags(), run.occurrences("review"),
                                        "zero_to_five", 10, "、", KEY)
     numbered = relate.number_rows(scores, ["scenic_id", "aspect_name"], "id")
     return numbered.select("id", "scenic_id", "aspect_name", "score", "keywords")
 
 
-def review_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def review_profile_text_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                            words: WordLists = WORDS) -> DataFrame:
     """Numbered word cloud with sentiment averaged over reviews."""
-    return review_word_cloud(reviews.clean_review_rows(spark, data_dir), as_of)
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return review_word_cloud(clean, as_of, TextRun(clean, words))
 
 
-def aspect_scores_zero_to_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def aspect_scores_zero_to_five(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Per attraction and aspect: sentiment on a 0-5 scale, ten top words, numbered."""
-    return review_aspect_scores(reviews.clean_review_rows(spark, data_dir))
+    clean = reviews.clean_review_rows(spark, data_dir)
+    return review_aspect_scores(clean, TextRun(clean, words))
 
 
 def run_review_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
-                           as_of: dt.date | None = None) -> None:
+                           as_of: dt.date | None = None, words: WordLists = WORDS) -> None:
     """Write the review-profile word cloud and 0-5 aspect scores (with ids) as CSV."""
     out = out_dir.rstrip("/")
     clean = reviews.clean_review_rows(spark, data_dir)
-    run = TextRun(clean)
+    run = TextRun(clean, words)
     write_report_csv(review_word_cloud(clean, as_of, run), f"{out}/scenic_word_cloud")
     write_report_csv(review_aspect_scores(clean, run), f"{out}/scenic_aspect_analysis")
 
@@ -348,15 +348,15 @@ def _geography(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def _period_groups(run: TextRun, ids: DataFrame, rated_only: bool, sums: dict[str, Column]) -> DataFrame:
     """Clean reviews of known attractions reduced per (name, year, month, text)
     before the names are mapped to ids."""
-    rows = run.clean.where(F.col("star").isNotNull()) if rated_only else run.clean
-    by_name = text.period_groups(rows, "scenic_name", sums)
-    return run.keyed(relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name"))
+    rows = run.reviews.where(F.col("star").isNotNull()) if rated_only else run.reviews
+    by_name = text.period_groups(rows, "scenic_name", sums, KEY)
+    return relate.attach_ids_by_name(by_name, ids, how="inner").drop("scenic_name")
 
 
-def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_cloud_by_period(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Word frequency, document count and sentiment per attraction by month,
     year and all time, with city and province ids."""
-    run = TextRun(reviews.clean_review_rows(spark, data_dir))
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
     ids, geo = _geography(spark, data_dir)
     groups = _period_groups(run, ids, False, text.period_vote_sums())
     cloud = text.word_cloud_by_period(groups, run.occurrences("star"), KEY)
@@ -365,13 +365,13 @@ def word_cloud_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_count", "sentiment")
 
 
-def aspect_scores_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def aspect_scores_by_period(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
     """Aspect score, review count, positive share and keywords per attraction by
     month, year and all time, with city and province ids."""
-    run = TextRun(reviews.clean_review_rows(spark, data_dir))
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
     ids, geo = _geography(spark, data_dir)
     groups = _period_groups(run, ids, True, text.period_star_sums())
-    scores = text.aspect_scores_by_period(groups, run.tags("star"), run.occurrences("star"), key=KEY)
+    scores = text.aspect_scores_by_period(groups, run.tags(), run.occurrences("star"), key=KEY)
     return scores.join(geo, "scenic_id", "left").select(
         "scenic_id", "city_id", "province_id", "stat_year", "stat_month", "aspect_name", "score",
         "comment_count", "positive_ratio", "keywords")
@@ -411,21 +411,19 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 
 def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5, test_fold: int = 0) -> DataFrame:
     """Held-out check of the sentiment model: texts are split into ``folds`` by a
-    hash of the text (copies of a text stay together), the model is fitted on the
+    hash of their key (copies of a text stay together), the model is fitted on the
     other folds and scored on ``test_fold``. One row: voting test reviews, the
     share the model labels correctly (``p > 0.5`` for +1), and the share of the
     majority class as the baseline to beat."""
     run = TextRun(reviews.clean_review_rows(spark, data_dir))
-    fold = F.pmod(F.xxhash64("comment"), F.lit(folds))
-    train = run.clean.where(fold != test_fold)
-    test = run.clean.where(fold == test_fold)
+    fold = F.pmod(F.xxhash64(KEY), F.lit(folds))
+    train = run.reviews.where(fold != test_fold)
+    test = run.reviews.where(fold == test_fold)
     tokens = run.tokens("star")
-    train_texts = run.texts.where(fold != test_fold)
-    test_texts = run.texts.where(fold == test_fold)
-    model = text.fit_sentiment_model(train, tokens.join(train_texts.select(KEY), KEY, "left_semi"), run.texts)
-    scores = text.score_sentiment(test_texts, tokens, model, KEY).join(run.texts, KEY).select("comment", "p")
-    labelled = test.select("comment", text.star_vote(F.col("star")).alias("vote")).where(F.col("vote").isin(1, -1))
-    judged = labelled.join(scores, "comment")
+    model = text.fit_sentiment_model(train, tokens.where(fold != test_fold), KEY)
+    scores = text.score_sentiment(run.texts.where(fold == test_fold), tokens.where(fold == test_fold), model, KEY)
+    labelled = test.select(KEY, text.star_vote(F.col("star")).alias("vote")).where(F.col("vote").isin(1, -1))
+    judged = labelled.join(scores, KEY)
     correct = ((F.col("p") > 0.5) == (F.col("vote") == 1)).cast("int")
     positive = (F.col("vote") == 1).cast("int")
     return judged.agg(
