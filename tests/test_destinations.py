@@ -127,3 +127,10 @@ def test_top_per_group(spark):
                                "country string, city string, visitors long")
     got = {r["country"]: r["city"] for r in top_per_group(df, ["country"], [F.desc("visitors"), "city"]).collect()}
     assert got == {"c": "a", "d": "z"}
+
+
+def test_coerce_columns(spark):
+    df = spark.createDataFrame([(" a\u3000", "1,200人", "¥3.5起", "k"), ("\t", "x", None, None), (None, None, "1.2.3", "")],
+                               "name string, n string, price string, other string")
+    got = [tuple(r) for r in feeds.coerce_columns(df, ["name"], ["n"], ["price"]).collect()]
+    assert got == [("a", 1200, 3.5, "k"), ("未知", 0, 0.0, None), ("未知", 0, 0.0, "")]

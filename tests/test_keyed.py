@@ -80,3 +80,24 @@ def test_snapshot_written_to_new_path(spark, out_dir):
     new = plan.run_keyed_upsert(spark.read.parquet(f"{out_dir}/v1"), batch, ["region", "name"], f"{out_dir}/v2")
     assert new.first()["price"] == 3.0
     assert spark.read.parquet(f"{out_dir}/v1").first()["price"] == 1.0
+
+
+def test_known_places_stay(spark):
+    df = spark.createDataFrame([("成都_宽窄巷子", "未知"), ("成都_武侯祠", "西安"), ("x", "未知"), ("杭州_西湖", None)],
+                               "rowkey string, city string")
+    got = {r["rowkey"]: r["city"] for r in keyed.fill_place_from_key(df, "city").collect()}
+    assert got == {"成都_宽窄巷子": "成都", "成都_武侯祠": "西安", "x": "未知", "杭州_西湖": "杭州"}
+
+
+def test_cutoff_is_wall_clock(spark):
+    feed = spark.createDataFrame([("A", "r", "¥1", "4", dt.datetime(2024, 12, 31, 20)),
+                                  ("A", "r", "¥2", "4", dt.datetime(2025, 1, 1, 0))],
+                                 "title string, region string, price string, score string, crawled_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = plan.hotel_upsert(feed, plan.DEFAULT_CUTOFF).first()
+            assert (row["price"], row["score"]) == (2.0, 4.0), zone  # the score is from the earlier crawl
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -44,7 +45,9 @@ def test_review_tsv_round_trip(spark, sf_dir, out_dir):
     back = files.read_review_tsv(spark, path)
     assert back.count() == clean.count()
     flat = clean.withColumn("comment", F.translate("comment", "\t\r\n", "   ")) \
-                .withColumn("scenic_name", F.translate("scenic_name", "\t\r\n", "   "))
+                .withColumn("scenic_name", F.translate("scenic_name", "\t\r\n", "   ")) \
+                .withColumn("year", F.col("year").cast("int")).withColumn("day", F.col("day").cast("int"))
+    assert dict(back.dtypes)["year"] == dict(back.dtypes)["day"] == "int"
     assert back.exceptAll(flat).count() == 0
 
 
@@ -59,10 +62,13 @@ def test_report_csv_overwrites(spark, out_dir):
 def test_tagged_files_skip_missing(spark, out_dir):
     write(os.path.join(out_dir, "jp.csv"), "city,peopleNum\n大阪,10人去过\n")
     write(os.path.join(out_dir, "fr.csv"), "city,peopleNum\nParis,20人去过\n")
+    packed = gzip.compress("".join(f"city{i * i},{i}\n" for i in range(50_000)).encode())
+    with open(os.path.join(out_dir, "us.csv.gz"), "wb") as f:
+        f.write(packed[:len(packed) // 2])  # deliberately cut short
     df, skipped = files.read_tagged_files(spark, {
         "日本": os.path.join(out_dir, "jp.csv"), "法国": os.path.join(out_dir, "fr.csv"),
-        "英国": os.path.join(out_dir, "missing.csv")}, "country", ["city"])
-    assert skipped == [os.path.join(out_dir, "missing.csv")]
+        "英国": os.path.join(out_dir, "missing.csv"), "美国": os.path.join(out_dir, "us.csv.gz")}, "country", ["city"])
+    assert skipped == [os.path.join(out_dir, "missing.csv"), os.path.join(out_dir, "us.csv.gz")]
     assert sorted((r["country"], r["city"]) for r in df.collect()) == [("日本", "大阪"), ("法国", "Paris")]
 
 

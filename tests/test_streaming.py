@@ -35,7 +35,7 @@ def test_review_ingest_restart(spark, out_dir):
     landing, table, ckpt = f"{out_dir}/landing", f"{out_dir}/table", f"{out_dir}/ckpt"
     for i in range(0, 6, 2):
         deliver(spark, landing, FEED[i:i + 2])
-    q = ingest.start_review_ingest(spark, landing, table, ckpt, available_now=False)
+    q = ingest.start_review_ingest(spark, landing, table, ckpt, available_now=False, max_files_per_trigger=1)
     wait_first_batch(q)
     ingest.run_review_ingest(spark, landing, table, ckpt)
     for i in range(6, len(FEED), 2):
@@ -51,7 +51,7 @@ def test_review_ingest_restart(spark, out_dir):
 def test_month_counts_restart(spark, out_dir):
     landing, log, ckpt = f"{out_dir}/landing", f"{out_dir}/log", f"{out_dir}/ckpt"
     deliver(spark, landing, FEED[:5])
-    q = ingest.start_month_counts(spark, landing, log, ckpt, available_now=False)
+    q = ingest.start_month_counts(spark, landing, log, ckpt, available_now=False, max_files_per_trigger=1)
     wait_first_batch(q)
     deliver(spark, landing, FEED[5:])
     ingest.run_month_counts(spark, landing, log, ckpt)
@@ -77,7 +77,7 @@ def test_page_stream_restart(spark, sf_dir, out_dir):
     pages = spark.read.parquet(f"{sf_dir}/page_store.parquet")
     ordered = pages.withColumn("_half", F.col("page_id") % 2)
     ordered.where("_half = 0").drop("_half").write.mode("append").parquet(landing)
-    q = ingest.start_page_review_extraction(spark, landing, table, ckpt, available_now=False)
+    q = ingest.start_page_review_extraction(spark, landing, table, ckpt, available_now=False, max_files_per_trigger=1)
     wait_first_batch(q)
     ordered.where("_half = 1").drop("_half").write.mode("append").parquet(landing)
     ingest.run_page_review_extraction(spark, landing, table, ckpt)

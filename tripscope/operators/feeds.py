@@ -10,6 +10,8 @@ Values are kept as exact decimals internally so summary means are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tripscope.functions.numbers import (
     kept_number_or_zero,
     whole_number_or_zero,
 )
+from tripscope.functions.text import py_strip
 from tripscope.operators.relate import latest_per_key
 from tripscope.sources.tables import require_columns
 
@@ -174,3 +177,14 @@ def union_comments(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out
+
+
+def coerce_columns(df: DataFrame, texts: Sequence[str] = (), longs: Sequence[str] = (),
+                   doubles: Sequence[str] = (), unknown: str = UNKNOWN_CITY) -> DataFrame:
+    """Repair columns of a dirty table: texts are trimmed, and NULL or blank ones become
+    ``unknown``; whole numbers keep their digits, others digits and dots, and what is
+    then no number becomes 0. Other columns stay as they are."""
+    fixed = {c: F.coalesce(F.nullif(py_strip(F.col(c)), F.lit("")), F.lit(unknown)) for c in texts}
+    fixed |= {c: digits_long_or_zero(F.col(c)) for c in longs}
+    fixed |= {c: kept_number_or_zero(F.col(c)).cast("double") for c in doubles}
+    return df.withColumns(fixed) if fixed else df

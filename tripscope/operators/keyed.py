@@ -86,3 +86,11 @@ def region_from_key(rowkeys: DataFrame, key_col: str = "rowkey", default: str =
     else:
         part = F.substring_index(k, "_", 1)
     return rowkeys.select(key_col, F.when(k.contains("_"), part).otherwise(F.lit(default)).alias("region"))
+
+
+def fill_place_from_key(df: DataFrame, place_col: str, key_col: str = "rowkey", unknown: str = "未知") -> DataFrame:
+    """Replace an unknown place by the text before the first ``_`` of the row key,
+    if it has one; known places stay as they are."""
+    place, key = F.col(place_col), F.col(key_col)
+    missing = place.isNull() | (place == unknown)
+    return df.withColumn(place_col, F.when(missing & key.contains("_"), F.substring_index(key, "_", 1)).otherwise(place))

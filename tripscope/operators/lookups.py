@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.text import contains_literal_ci
+from tripscope.operators.relate import number_rows
 
 SPOT_COLUMNS = ("scenic_id", "scenic_name", "city_id", "category", "avg_price", "avg_score",
                 "review_count", "address")
@@ -46,7 +47,8 @@ def regional_ranking(spots: DataFrame, city_id: int | None, sort: str = "price",
     primary = col.asc_nulls_first() if direction == "ASC" else col.desc_nulls_last()
     rows = spots.select(*SPOT_COLUMNS).where(F.col("city_id") == F.lit(city_id)) \
         if city_id is not None else spots.select(*SPOT_COLUMNS).limit(0)
-    return ranked_top(rows, [primary, F.col("scenic_id").asc()], None)
+    ranked = number_rows(rows, [primary, F.col("scenic_id").asc()], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *rows.columns)
 
 
 def country_overview(stats: DataFrame, k: int = 10) -> DataFrame:

@@ -55,8 +55,10 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_upsert(feed: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Snapshot of hotels crawled before ``cutoff`` with the later crawl applied as
     a batch carrying only region, name, price and crawl time."""
-    current = feeds.clean_hotels(feed.where(F.col("crawled_at") < F.lit(cutoff)))
-    later = feeds.clean_hotels(feed.where(F.col("crawled_at") >= F.lit(cutoff)).withColumn("score", F.lit(None)))
+    # As text, the cutoff is a wall-clock time like the crawl times, whatever the session zone.
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    current = feeds.clean_hotels(feed.where(F.col("crawled_at") < limit))
+    later = feeds.clean_hotels(feed.where(F.col("crawled_at") >= limit).withColumn("score", F.lit(None)))
     batch = later.select("region", "name", "price", "crawled_at")
     return keyed.upsert_keyed(current, batch, ["region", "name"])
 

@@ -97,7 +97,7 @@ def review_bulk_rows(clean: DataFrame) -> DataFrame:
     return clean.select(
         flat(F.col("rowkey")).alias("rowkey"),
         flat(F.col("scenic_name")).alias("scenic_name"),
-        F.date_format("comment_time", "yyyy-MM-dd HH:mm:ss").alias("comment_time"),
+        F.col("comment_time").cast("string").alias("comment_time"),
         "year", "month", "day",
         F.coalesce(F.col("star").cast("string"), F.lit("")).alias("star"),
         flat(F.col("comment")).alias("comment"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +35,16 @@ def read_multiline_csv(spark: SparkSession, path: str | list[str],
 
 
 def read_review_tsv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The headerless clean-review TSV, typed: time as timestamp_ntz, star as int;
-    year, month and day stay zero-padded strings. Unreadable values become NULL."""
+    """The headerless clean-review TSV, typed: time as timestamp_ntz, year, day
+    and star as int; month stays a zero-padded string. Unreadable values become NULL."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_TSV_COLUMNS])
     raw = spark.read.schema(schema).option("sep", "\t").option("quote", "\u0000").csv(path)
     return raw.select(
         "rowkey", "scenic_name",
         F.col("comment_time").try_cast("timestamp_ntz").alias("comment_time"),
-        "year", "month", "day",
+        F.col("year").try_cast("int").alias("year"),
+        "month",
+        F.col("day").try_cast("int").alias("day"),
         F.col("star").try_cast("int").alias("star"),
         "comment",
     )
@@ -50,15 +53,16 @@ def read_review_tsv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_tagged_files(spark: SparkSession, paths_by_tag: Mapping[str, str], tag_col: str,
                       required: Iterable[str] = ()) -> tuple[DataFrame | None, list[str]]:
     """Read one header CSV per tag (say, one ranking file per country), add the
-    tag as a column and stack them. An input that cannot be read is skipped and
-    returned in the second element so the caller can report it; a file that
+    tag as a column and stack them. An input that is missing or cannot be read to
+    its end is skipped and returned in the second element so the caller can report it; a file that
     lacks a required column still fails."""
     frames: list[DataFrame] = []
     skipped: list[str] = []
     for tag, path in paths_by_tag.items():
         try:
             df = spark.read.option("header", True).csv(path)
-        except AnalysisException:
+            df.count()  # damage further on in a file shows only when all of it is read
+        except (PySparkException, Py4JJavaError):
             skipped.append(path)
             continue
         require_columns(df, list(required), path)

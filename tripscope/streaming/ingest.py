@@ -38,6 +38,10 @@ PAGE_STORE_SCHEMA = T.StructType([
 ])
 
 
+#: Files that a micro-batch takes at most, so that a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 1000
+
+
 def _source(spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -53,7 +57,7 @@ def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool
     return writer.start(out_dir)
 
 
-def clean_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def clean_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Clean reviews from review-feed files as they land (same rules and row
     keys as the batch cleaner)."""
     feed = _source(spark, landing_dir, REVIEW_FEED_SCHEMA, max_files_per_trigger)
@@ -62,7 +66,7 @@ def clean_review_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
 
 def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         available_now: bool = True, processing_time: str | None = None,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start appending clean reviews of newly landed feed files to ``table_dir``.
 
     With ``available_now`` the query processes what has landed, in batches of
@@ -73,13 +77,13 @@ def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, c
 
 
 def run_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Ingest everything that has landed, then return."""
     start_review_ingest(spark, landing_dir, table_dir, checkpoint_dir, True, None,
                         max_files_per_trigger).awaitTermination()
 
 
-def page_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def page_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Review items extracted from stored-page files as they land."""
     pages = _source(spark, landing_dir, PAGE_STORE_SCHEMA, max_files_per_trigger)
     return extract.extract_reviews(pages)
@@ -87,21 +91,21 @@ def page_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def start_page_review_extraction(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                                  available_now: bool = True, processing_time: str | None = None,
-                                 max_files_per_trigger: int = 1) -> StreamingQuery:
+                                 max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start appending review items of newly landed page files to ``table_dir``."""
     stream = page_review_stream(spark, landing_dir, max_files_per_trigger)
     return _start(stream, table_dir, checkpoint_dir, available_now, processing_time)
 
 
 def run_page_review_extraction(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int = 1) -> None:
+                               max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     start_page_review_extraction(spark, landing_dir, table_dir, checkpoint_dir, True, None,
                                  max_files_per_trigger).awaitTermination()
 
 
 # ------------------------------------------------------- running month counts
 
-def month_count_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def month_count_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Running clean-review counts per attraction and month.
 
     There is deliberately no watermark: a late review for a month long past
@@ -124,7 +128,7 @@ def _write_updates(log_dir: str):
 
 def start_month_counts(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
                        available_now: bool = True, processing_time: str | None = None,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the running counts. Each micro-batch writes the groups it changed,
     tagged with the batch id, into ``log_dir``; the state lives in the checkpoint."""
     counts = month_count_stream(spark, landing_dir, max_files_per_trigger)
@@ -136,7 +140,7 @@ def start_month_counts(spark: SparkSession, landing_dir: str, log_dir: str, chec
 
 
 def run_month_counts(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     start_month_counts(spark, landing_dir, log_dir, checkpoint_dir, True, None,
                        max_files_per_trigger).awaitTermination()
 
