@@ -29,7 +29,7 @@ from tripscope.llm.arrow import id_and_text, int_lists, slices
 from tripscope.llm.components import connected_components
 from tripscope.session import materialize
 
-SKETCH = 64
+SKETCH = 64  # also the bits of a long, which mark common values
 #: A list longer than this is common: its value says little about a text.
 COMMON = 1000
 #: Values by which a node is entered in lists: among those that aren't common, and among
@@ -155,13 +155,13 @@ def _spanning(alike: np.ndarray) -> list[tuple[int, int]]:
 def _links(members: DataFrame, alike: Callable[[list, list, np.ndarray, np.ndarray], np.ndarray], size: int) -> DataFrame:
     """Links (``a``, ``b``) between nodes of the same ``key``, as few as connect them.
 
-    ``members``: ``key``, ``node``, ``size`` and the sorted ``values`` of each. A key's nodes
-    are dealt into blocks of about ``size``, and each pair of blocks is compared in one task.
+    ``members``: ``key`` and how many ``members`` it has, ``node``, ``size`` and the sorted
+    ``values`` of each. A key's nodes are dealt into blocks of about ``size``, and each pair
+    of blocks is compared in one task.
     """
     blocks = F.ceil(F.col("members") / size).cast("int")
-    counted = members.join(members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
-    pairs = counted.select("*", block, blocks.alias("blocks")).withColumn(
+    pairs = members.select("*", block, blocks.alias("blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = pairs.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                          "block", "node", "size", "values")
@@ -217,25 +217,23 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[dict[str,
 
 
 def _listed(nodes: DataFrame) -> DataFrame:
-    """The nodes of each inverted list that is needed: ``key``, ``node``, ``size``, ``values``."""
-    entries = nodes.select("node", F.explode("sketch").alias("value"))
-    lengths = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    shared = entries.join(lengths, "value").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("value", (F.col("length") > COMMON).alias("common")))).alias("held"))
-
-    def values(keep: Callable[[Column], Column], most: int) -> Column:
-        return F.slice(F.transform(F.filter("held", keep), lambda x: x["value"]), 1, most)
-
-    mostly = F.size(F.filter("held", lambda x: x["common"])) > MOSTLY * F.size("sketch")
-    keys = F.array_union(values(lambda x: ~x["common"], RARE_KEYS), F.when(
-        mostly, values(lambda x: F.lit(True), COMMON_KEYS)).otherwise(F.array().cast("array<long>")))
-    entered = materialize(shared.join(nodes, "node").select("node", F.explode(keys).alias("key")), "inverted-lists")
+    """The nodes of each inverted list that is needed: ``key``, ``members``, ``node``, ``size``, ``values``."""
+    entries = nodes.select("node", F.posexplode("sketch").alias("at", "value"))
+    common = materialize(entries.groupBy("value").agg(F.count("*").alias("length"))
+                         .where(F.col("length") > COMMON).select("value", F.lit(True).alias("common")), "common-values")
+    # One bit for each value of a sketch: whether it is common.
+    marks = entries.join(common, "value", "left").groupBy("node").agg(
+        F.bit_or(F.expr("IF(common, shiftleft(1L, at), 0L)")).alias("marks"))
+    rare = F.slice(F.filter("sketch", lambda _, at: F.getbit("marks", at) == 0), 1, RARE_KEYS)
+    keys = F.when(F.bit_count("marks") > MOSTLY * F.size("sketch"),
+                  F.array_union(rare, F.slice("sketch", 1, COMMON_KEYS))).otherwise(rare)
+    entered = materialize(nodes.join(marks, "node").select("node", F.explode(keys).alias("key")), "inverted-lists")
     # Near copies share most of their values, so many lists hold the same nodes. One is enough.
     same = entered.groupBy("key").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.sum(F.hash("node").cast("long")).alias("s"))
-    needed = same.where("n > 1").groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key")
+    needed = same.where("n > 1").groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key", F.col("n").alias("members"))
     return entered.join(needed, "key").join(nodes, "node").select(
-        "key", "node", F.col("n_shingles").alias("size"), F.col("sketch").alias("values"))
+        "key", "members", "node", F.col("n_shingles").alias("size"), F.col("sketch").alias("values"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5,
@@ -254,7 +252,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5,
     clusters = connected_components(_links(_listed(nodes), _estimated(percent), SKETCH_BLOCK))
 
     # The full sets of the clustered nodes, each from one document that has it.
-    sources = clusters.join(nodes.select("node", F.col("doc_id").alias("source")), "node")
+    sources = clusters.join(clusters.groupBy("least").agg(F.count("*").alias("members")), "least") \
+        .join(nodes.select("node", F.col("doc_id").alias("source")), "node")
     texts = id_and_text(docs, id_col, text_col).join(sources, F.col("doc_id").eqNullSafe(F.col("source")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,18 +261,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5,
         for whole in batches:
             for batch in slices(whole, most=4 << 20):
                 rows = []
-                for key, node, text in zip(*(batch.column(c).to_pylist() for c in ("least", "node", "text")), strict=True):
+                for key, members, node, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     own = shingles(text)
                     # Other rows may have the same id.
                     if hashlib.blake2b(own.tobytes(), digest_size=16).digest() == node:
-                        rows.append((key, node, len(own), own.view("i8")))
+                        rows.append((key, members, node, len(own), own.view("i8")))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                        zip(*rows, strict=True), (pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64())), strict=True)],
-                        ["key", "node", "size", "values"])
+                        zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())), strict=True)],
+                        ["key", "members", "node", "size", "values"])
 
-    sets = materialize(texts.select("least", "node", "text").mapInArrow(
-        full_sets, "key binary, node binary, size long, values array<long>"), "shingle-sets")
+    sets = texts.select("least", "members", "node", "text").mapInArrow(
+        full_sets, "key binary, members long, node binary, size long, values array<long>")
     groups = connected_components(_links(sets, _exact(percent), SET_BLOCK))
 
     grouped = sketched.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("least", "node"))
