@@ -17,6 +17,14 @@ def _to_least(edges: DataFrame, larger: bool) -> DataFrame:
     return near.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge at most to a smaller one, which itself has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where(F.col("up") + F.col("down") > 1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and the least node it is connected with, for every node of ``edges``
     (columns ``a`` and ``b``; loops, repeats and NULLs are ignored).
@@ -27,12 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
+    while not _settled(edges):
         edges = materialize(_to_least(_to_least(edges, larger=True), larger=False), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("least")) \
         .union(edges.select(F.col("b").alias("node"), F.col("b").alias("least")).distinct())
