@@ -77,12 +77,18 @@ def sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFra
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(words)
+
+        def described(text: bytes) -> tuple[int, bytes | None, bytes]:
+            """What is kept of a text; its full set is let go before the next one's is made."""
+            own = shingles(text)
+            node = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
+            return len(own), node, own[:SKETCH].tobytes()
+
         for batch in batches:
-            sets = [shingles(t) for part in slices(batch) for t in part.column("text").to_pylist()]
+            rows = [described(t) for part in slices(batch) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], "int64"),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], "binary"),
-                int_lists([s[:SKETCH].tobytes() for s in sets], 8)],
+                batch.column("doc_id"), pa.array([size for size, _, _ in rows], "int64"),
+                pa.array([node for _, node, _ in rows], "binary"), int_lists([least for _, _, least in rows], 8)],
                 ["doc_id", "n_shingles", "node", "sketch"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(
