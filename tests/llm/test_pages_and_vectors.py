@@ -44,6 +44,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def _texts(spark, pages):
+    rows = [(n, f"http://h.example/{n}", page) for n, page in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_main_text_leaves_out_what_the_pages_of_a_host_repeat(spark):
+    own = [f"Story {n} tells of place {n} and of nothing else." for n in range(5)]
+    page = "<body><article><div class=x1>Read us daily</div><p>{}</p><p>{}</p></article></body>"
+    assert _texts(spark, [page.format(text, "Once" if n else "Twice") for n, text in enumerate(own)]) == [
+        f"{own[0]} Twice", *own[1:]]
+    assert _texts(spark, [page.format(own[0], "Once")] * 4) == [f"Read us daily {own[0]} Once"] * 4  # copies of an article
+
+
 def _table(spark, values):
     rows = [(n, v) for n, v in enumerate(values.tolist())]
     odd = [(None, rows[0][1]), (9001, None), (9002, [None] * 8), (9003, [float("nan")] * 8), (9004, [float("inf")] * 8), rows[3]]

@@ -1,18 +1,16 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
-Tokens of a page are its tags with their class or id. Over the pages of a host each token has
-an occurrence vector: how often it occurs on each page. Tokens with equal vectors form an
-equivalence class; those that occur exactly once on every page are the fixed frame into which
-the site fills its contents. Frame elements whose tags both belong to that class nest into the
-template, and what a page has between their tags are its slots. The article is the slot of the
-element that stands for it, less anything in it that serves the site or its readers' remarks.
+A site fills its contents into a template, so what the template brings along is on most pages
+of a host, and the slots between differ. All pages of a host are counted together: a text block
+that most of them have is part of the template. The article of a page is what stands in the
+element for it, less asides and the template's own blocks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm.arrow import slices
+from tripscope.session import materialize
 
 #: Elements that hold an article, the most telling first.
 CONTAINERS = ("article", "main", "body")
@@ -33,6 +32,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Pages of a host from which its template can be told.
+FEWEST_PAGES = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -57,25 +58,29 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, int, int]]:
             yield "open", name, marks, tag.start(), tag.end()
 
 
-def page_text(page: str, frame: set[str]) -> str:
-    """The article of a page, its blocks in order with a space between them. ``frame`` names
-    the elements that the template of the page's host has once on every page."""
+def block_key(text: str) -> int:
+    """A 64-bit hash by which blocks are counted."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def article_blocks(page: str) -> list[str]:
+    """The texts between block tags in the article of a page, without asides."""
     found = list(tokens(page))
-    own = Counter(name for kind, name, *_ in found if kind == "open")
-    holder = next((c for c in CONTAINERS if c in frame), None) or next((c for c in CONTAINERS if own[c]), None)
-    # A page may hold what its host's template lacks, such as an article on a site of lists.
-    better = next((c for c in CONTAINERS if own[c]), None)
-    if better and holder != better and (not holder or CONTAINERS.index(better) < CONTAINERS.index(holder)):
-        holder = better
+    names = {name for kind, name, *_ in found if kind == "open"}
+    holder = next((c for c in CONTAINERS if c in names), None)
 
+    blocks: list[str] = []
     parts: list[str] = []
     inside, aside, depth, last = holder is None, "", 0, 0
-    for kind, name, marks, start, end in found:
+    for kind, name, marks, start, end in [*found, ("end", "", "", len(page), len(page))]:
         if inside and not aside:
             parts.append(html.unescape(page[last:start]))
         last = end
         if kind == "skip":
             continue
+        if name not in INLINE:
+            blocks.append(" ".join("".join(parts).split()))
+            parts = []
         if aside:  # until its own end tag, or that of the article
             depth += (kind == "open") * (name == aside) - (kind == "close") * (name == aside)
             if not depth:
@@ -87,37 +92,40 @@ def page_text(page: str, frame: set[str]) -> str:
         elif kind == "open" and name not in VOID and (
                 name in ASIDE_ELEMENTS or name == "header" and holder == "body" or ASIDE_WORDS.intersection(_WORDS.findall(marks))):
             aside, depth = name, 1
-        if name not in INLINE:
-            parts.append(" ")
-    if inside and not aside:
-        parts.append(html.unescape(page[last:]))
-    return " ".join("".join(parts).split())
+    return [b for b in blocks if b]
 
 
-def host_frames(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and the ``frame``: names of elements whose opening and closing tags both occur
-    once on each of its pages.
+def page_text(page: str, template: set[int]) -> str:
+    """The article of a page, its blocks in order with a space between them, without those
+    that are in the ``template`` of its host.
 
-    An occurrence vector is kept as the sum of hashes of (page, count), which Spark combines
-    before it shuffles, so a host may have any number of pages.
+    If they are more than half of the article, the host has copies of it, and all of it stays.
     """
+    blocks = article_blocks(page)
+    own = [b for b in blocks if block_key(b) not in template] if template else blocks
+    return " ".join(own if 2 * sum(map(len, own)) >= sum(map(len, blocks)) else blocks)
+
+
+def host_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``host`` and its ``template``: keys of what at least half of its pages have.
+    Hosts with fewer than ``FEWEST_PAGES`` pages have none."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 rows = []
-                for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "text")), strict=True):
-                    counts = Counter(f"{kind} {name}" for kind, name, *_ in tokens(page.decode("utf-8", "replace")) if kind != "skip")
-                    rows += [(host, page_id, token, n) for token, n in [("page", 1), *counts.items()]]
+                for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "text")), strict=True):
+                    keys = {block_key(b) for b in article_blocks(page.decode("utf-8", "replace"))}
+                    rows += [(host, key) for key in (None, *keys)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), ("string", "int64", "string", "int32"), strict=True)], ["host", "page_id", "token", "n"])
+                    zip(*rows, strict=True), ("string", "int64"), strict=True)], ["host", "key"])
 
-    vectors = with_hosts(pages, id_col, url_col, html_col).select("host", "page_id", "text") \
-        .mapInArrow(count, "host string, page_id long, token string, n int") \
-        .groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(F.xxhash64("page_id", "n").cast("decimal(38,0)")).alias("vector"))
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_set("token").alias("tokens"))
-    opened = F.transform(F.filter("tokens", lambda t: t.startswith("open ")), lambda t: F.substring(t, 6, 100))
-    closed = F.transform(F.filter("tokens", lambda t: t.startswith("close ")), lambda t: F.substring(t, 7, 100))
-    return classes.where(F.array_contains("tokens", "page")).select("host", F.array_intersect(opened, closed).alias("frame"))
+    # Without a key: the pages themselves.
+    counts = materialize(with_hosts(pages, id_col, url_col, html_col).where(F.octet_length("text") > 0).select("host", "text")
+                         .mapInArrow(count, "host string, key long").groupBy("host", "key").agg(F.count("*").alias("n"))
+                         .where(F.col("n") >= FEWEST_PAGES), "page-blocks")
+    hosts = counts.where("key IS NULL").select("host", F.col("n").alias("pages"))
+    return counts.where("key IS NOT NULL").join(hosts, "host").where("2 * n >= pages") \
+        .groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
 def with_hosts(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
@@ -132,14 +140,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``page_id``, ``url`` and the main ``text`` of every page; empty if it has none.
     Repeated rows give a row each."""
     rows = with_hosts(pages, id_col, url_col, html_col)
-    framed = rows.join(host_frames(pages, id_col, url_col, html_col), "host", "left").select(
-        "page_id", "url", "text", F.coalesce("frame", F.array().cast("array<string>")).alias("frame"))
+    framed = rows.join(host_templates(pages, id_col, url_col, html_col), "host", "left").select(
+        "page_id", "url", "text", F.coalesce("template", F.array().cast("array<long>")).alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                texts = [page_text(page.decode("utf-8", "replace"), set(frame)) for page, frame in zip(
-                    batch.column("text").to_pylist(), batch.column("frame").to_pylist(), strict=True)]
+                texts = [page_text(page.decode("utf-8", "replace"), set(template)) for page, template in zip(
+                    batch.column("text").to_pylist(), batch.column("template").to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, "string")],
                                                  ["page_id", "url", "text"])
 
