@@ -58,6 +58,11 @@ def test_main_text_leaves_out_what_the_pages_of_a_host_repeat(spark):
     assert _texts(spark, [page.format(own[0], "Once")] * 4) == [f"Read us daily {own[0]} Once"] * 4  # copies of an article
 
 
+def test_main_text_goes_on_after_a_nested_article(spark):
+    page = "<article>One<article>Two</article>Three<article class='comment'>No</article><p>Four</article><p>Outside"
+    assert _texts(spark, [page]) == ["One Two Three Four"]
+
+
 def _table(spark, values):
     rows = [(n, v) for n, v in enumerate(values.tolist())]
     odd = [(None, rows[0][1]), (9001, None), (9002, [None] * 8), (9003, [float("nan")] * 8), (9004, [float("inf")] * 8), rows[3]]

@@ -63,6 +63,17 @@ def block_key(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _end_of(name: str, opened: list[tuple]) -> int:
+    """Where ``opened`` is cut by the end tag of ``name``; its length if the tag ends nothing."""
+    for at in range(len(opened) - 1, -1, -1):
+        other = opened[at][0]
+        if other == name:
+            return at
+        if other in CONTAINERS and name not in CONTAINERS or name in INLINE and other not in INLINE:
+            break
+    return len(opened)
+
+
 def article_blocks(page: str) -> list[str]:
     """The texts between block tags in the article of a page, without asides."""
     found = list(tokens(page))
@@ -71,8 +82,11 @@ def article_blocks(page: str) -> list[str]:
 
     blocks: list[str] = []
     parts: list[str] = []
-    inside, aside, depth, last = holder is None, "", 0, 0
+    outside = ("", holder is None, False)
+    opened = [outside]  # name, whether in the article, whether in an aside
+    last = 0
     for kind, name, marks, start, end in [*found, ("end", "", "", len(page), len(page))]:
+        _, inside, aside = opened[-1]
         if inside and not aside:
             parts.append(html.unescape(page[last:start]))
         last = end
@@ -81,17 +95,11 @@ def article_blocks(page: str) -> list[str]:
         if name not in INLINE:
             blocks.append(" ".join("".join(parts).split()))
             parts = []
-        if aside:  # until its own end tag, or that of the article
-            depth += (kind == "open") * (name == aside) - (kind == "close") * (name == aside)
-            if not depth:
-                aside = ""
-            elif kind == "close" and name == holder:
-                aside, inside = "", False
-        elif name == holder:
-            inside = kind == "open"
-        elif kind == "open" and name not in VOID and (
-                name in ASIDE_ELEMENTS or name == "header" and holder == "body" or ASIDE_WORDS.intersection(_WORDS.findall(marks))):
-            aside, depth = name, 1
+        if kind == "close":
+            del opened[_end_of(name, opened):]
+        elif kind == "open" and name not in VOID:
+            named = name in ASIDE_ELEMENTS or name == "header" and holder == "body" or bool(ASIDE_WORDS.intersection(_WORDS.findall(marks)))
+            opened.append((name, inside or name == holder, aside or named and (inside or name != holder)))
     return [b for b in blocks if b]
 
 
