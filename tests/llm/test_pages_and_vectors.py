@@ -63,6 +63,17 @@ def test_main_text_goes_on_after_a_nested_article(spark):
     assert _texts(spark, [page]) == ["One Two Three Four"]
 
 
+def test_main_text_keeps_articles_in_parts_with_telling_names(spark):
+    assert _texts(spark, [
+        "<body class='right-sidebar'><div class='has-sidebar sidebar'><article>One</article></div>",
+        "<article><h2 id='related-work'>Two</h2><section id='search-methods'>Three</section></article>",
+        "<article><p class='notice'>No<p>Four<ul><li class='ad'>No<li>Five</ul></article>",
+        "<article>Six</article><section class='comments'><article>No</article></section>",
+    ]) == ["One", "Two Three", "Four Five", "Six"]
+    page = "<article><p>The story of place {0} is told here.</p><div class='related-posts'>Also {0}</div></article>"
+    assert _texts(spark, [page.format(n) for n in range(4)]) == [f"The story of place {n} is told here." for n in range(4)]
+
+
 def _table(spark, values):
     rows = [(n, v) for n, v in enumerate(values.tolist())]
     odd = [(None, rows[0][1]), (9001, None), (9002, [None] * 8), (9003, [float("nan")] * 8), (9004, [float("inf")] * 8), rows[3]]

@@ -2,8 +2,8 @@
 
 A site fills its contents into a template, so what the template brings along is on most pages
 of a host, and the slots between differ. All pages of a host are counted together: a text block
-that most of them have is part of the template. The article of a page is what stands in the
-element for it, less asides and the template's own blocks.
+or a tag with its class and id that most of them have is part of the template. The article of a
+page is what stands in the element for it, less asides and the template's own blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from tripscope.session import materialize
 
 #: Elements that hold an article, the most telling first.
 CONTAINERS = ("article", "main", "body")
-#: Elements that never belong to an article, by name or by a word of their class, id or role.
+#: Elements that never belong to an article, by name or by a class, id or role. Where such a word is
+#: only part of a class or id, the template of the host has to have the tag as well.
 ASIDE_ELEMENTS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "svg", "object"}
 ASIDE_WORDS = {"nav", "navigation", "navbar", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "ad", "ads", "advert",
                "adverts", "advertisement", "banner", "sponsored", "promo", "notice", "cookie", "cookies", "consent", "newsletter",
@@ -34,6 +35,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Pages of a host from which its template can be told.
 FEWEST_PAGES = 3
+#: What ends an open element when another one begins, up to the list or table around them.
+SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+LISTS = {"ul", "ol", "menu", "dl", "table", *CONTAINERS}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -74,44 +78,71 @@ def _end_of(name: str, opened: list[tuple]) -> int:
     return len(opened)
 
 
-def article_blocks(page: str) -> list[str]:
-    """The texts between block tags in the article of a page, without asides."""
+def _implied_end(name: str, opened: list[tuple]) -> int:
+    """Where ``opened`` is cut because the element ``name`` begins: a paragraph ends at the
+    next block, an item at the next item."""
+    cut = len(opened)
+    for at in range(len(opened) - 1, -1, -1):
+        other = opened[at][0]
+        if other == "p" or other in SIBLINGS.get(name, ()):
+            cut = at
+        if other in LISTS or other not in INLINE and other != "p" and name not in SIBLINGS:
+            break
+    return cut
+
+
+def article_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
+    """The texts between block tags in the article of a page, without asides, and the tags
+    around each that are asides if the template has them."""
     found = list(tokens(page))
     names = {name for kind, name, *_ in found if kind == "open"}
     holder = next((c for c in CONTAINERS if c in names), None)
 
-    blocks: list[str] = []
+    # Articles within asides, such as readers' remarks, count only on pages without others:
+    # what surrounds the article may be named after the layout of the page.
+    blocks: tuple[list, list] = ([], [])
     parts: list[str] = []
-    outside = ("", holder is None, False)
-    opened = [outside]  # name, whether in the article, whether in an aside
-    last = 0
+    opened = [("", holder is None, False, False, ())]  # name, in the article, article in an aside, aside in the article, signs
+    last, beside_at, signs_at = 0, False, ()
     for kind, name, marks, start, end in [*found, ("end", "", "", len(page), len(page))]:
-        _, inside, aside = opened[-1]
+        _, inside, beside, aside, signs = opened[-1]
         if inside and not aside:
             parts.append(html.unescape(page[last:start]))
+            beside_at, signs_at = beside, signs
         last = end
         if kind == "skip":
             continue
         if name not in INLINE:
-            blocks.append(" ".join("".join(parts).split()))
+            if text := " ".join("".join(parts).split()):
+                blocks[beside_at].append((text, signs_at))
             parts = []
         if kind == "close":
             del opened[_end_of(name, opened):]
         elif kind == "open" and name not in VOID:
-            named = name in ASIDE_ELEMENTS or name == "header" and holder == "body" or bool(ASIDE_WORDS.intersection(_WORDS.findall(marks)))
-            opened.append((name, inside or name == holder, aside or named and (inside or name != holder)))
-    return [b for b in blocks if b]
+            if name not in INLINE:
+                del opened[_implied_end(name, opened):]
+                _, inside, beside, aside, signs = opened[-1]
+            named = name in ASIDE_ELEMENTS or name == "header" and holder == "body" or not ASIDE_WORDS.isdisjoint(marks.split())
+            if marks and inside and not named and name not in INLINE and not ASIDE_WORDS.isdisjoint(_WORDS.findall(marks)):
+                signs = (*signs, f"<{name} {marks}>")
+            opened.append((name, inside or name == holder, beside or named and not inside, aside or named and inside, signs))
+    return blocks[0] or blocks[1]
 
 
 def page_text(page: str, template: set[int]) -> str:
     """The article of a page, its blocks in order with a space between them, without those
-    that are in the ``template`` of its host.
+    that the ``template`` of its host has or puts into an aside.
 
-    If they are more than half of the article, the host has copies of it, and all of it stays.
+    Either kind stays if it is more than half of the article: then the host has copies of the
+    article, or the tag is around the article itself.
     """
     blocks = article_blocks(page)
-    own = [b for b in blocks if block_key(b) not in template] if template else blocks
-    return " ".join(own if 2 * sum(map(len, own)) >= sum(map(len, blocks)) else blocks)
+    if template:
+        for keys in (lambda text, signs: signs, lambda text, signs: (text,)):
+            own = [b for b in blocks if template.isdisjoint(map(block_key, keys(*b)))]
+            if 2 * sum(len(text) for text, _ in own) >= sum(len(text) for text, _ in blocks):
+                blocks = own
+    return " ".join(text for text, _ in blocks)
 
 
 def host_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -122,7 +153,7 @@ def host_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
             for batch in slices(whole):
                 rows = []
                 for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "text")), strict=True):
-                    keys = {block_key(b) for b in article_blocks(page.decode("utf-8", "replace"))}
+                    keys = {block_key(k) for text, signs in article_blocks(page.decode("utf-8", "replace")) for k in (text, *signs)}
                     rows += [(host, key) for key in (None, *keys)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows, strict=True), ("string", "int64"), strict=True)], ["host", "key"])
