@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once."""
-    rest = repeats.remove_repeats(docs)
+    """Cut passages of over 50 words, or of 400 bytes or more, that occur more than once."""
+    rest = repeats.remove_repeats(materialize(repeats.remove_repeated_words(docs, 51), "pipeline-passages"))
     return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

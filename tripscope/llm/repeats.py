@@ -15,12 +15,14 @@ A byte goes if it is covered by a string of ``length`` bytes that also starts el
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from tripscope.llm.arrow import id_and_text, slices
 from tripscope.session import materialize
@@ -30,6 +32,8 @@ GRAM = 128
 SHARD_BYTES, ANCHOR_BYTES = 1 << 20, 1 << 19
 #: Windows of one anchor are cut into stretches of at most so many (periodic texts).
 MOST_WINDOWS = 16384
+#: Bytes that stand for a word where passages are measured in words.
+CODE = 8
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3,
@@ -251,13 +255,15 @@ def document_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
 
 
-def cut_texts(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_texts(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+              bounds: bool = False) -> DataFrame:
     """Every distinct text from which something is removed: its ``text_sha256``,
     ``n_removed`` bytes in ``n_spans`` runs, and ``rest``, the bytes that stay.
 
     Matches never cross texts; overlapping ones count, and all are judged on the input.
     NULL and texts under ``length`` bytes stay as they are. Nothing of a text that occurs
-    on several rows stays.
+    on several rows stays. With ``bounds``, ``rest`` has the start and end of each removed run
+    as 64-bit integers instead; it is empty for a text that occurs on several rows.
     """
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -301,16 +307,17 @@ def cut_texts(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_c
         for batch in batches:
             rows = []
             for sha, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rest, removed, count, end = [], 0, 0, 0
+                rest, removed, count, end, edges = [], 0, 0, 0, []
                 for run in runs:
                     first, last = run["first"], run["last"] + length
                     if first > end or not count:
                         rest.append(text[end:first])
+                        edges += [end, first] if count else [first]
                         count += 1
                         end = first
                     removed += max(0, last - end)
                     end = max(end, last)
-                rows.append((sha, removed, count, b"".join([*rest, text[end:]])))
+                rows.append((sha, removed, count, np.array([*edges, end], "<i8").tobytes() if bounds else b"".join([*rest, text[end:]])))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows, strict=True), ("string", "int64", "int64", "binary"), strict=True)],
                 ["text_sha256", "n_removed", "n_spans", "rest"])
@@ -330,3 +337,64 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
     text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(rest)
     return whole.join(cut, F.col("_sha256") == F.col("_cut"), "left").withColumn(text_col, text) \
         .where(F.col("_cut").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
+
+
+class WordCodes:
+    """A text as the hashes of its words, ``CODE`` bytes a word; remembers those of some words."""
+
+    def __init__(self):
+        self._known: dict[bytes, bytes] = {}
+
+    def __call__(self, text: bytes) -> bytes:
+        words, known = text.split(), self._known
+        if len(known) > 100_000:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = hashlib.blake2b(word, digest_size=CODE).digest()
+        return b"".join(map(known.__getitem__, words))
+
+
+@F.arrow_udf(StringType())
+def _codes_sha256(texts: pa.Array) -> pa.Array:
+    codes = WordCodes()
+    return pa.array([hashlib.sha256(codes(text.as_py())).hexdigest() for text in texts], "string")
+
+
+@F.arrow_udf(BinaryType())
+def _without_words(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+    """Texts without the runs of words whose codes lie within ``bounds`` (NULL: nothing to do)."""
+    rests = []
+    for text, edges in zip(texts, bounds.to_pylist(), strict=True):
+        if not edges:
+            rests.append(edges)
+            continue
+        text = text.as_py()
+        starts = [word.start() for word in re.finditer(rb"\S+", text)] + [len(text)]
+        parts, end = [], 0
+        # Next to a run, single bytes of other words' codes may be equal by chance.
+        for first, last in np.frombuffer(edges, "<i8").reshape(-1, 2).tolist():
+            parts.append(text[end:starts[-(-first // CODE)]])
+            end = starts[last // CODE]
+        rests.append(b"".join([*parts, text[end:]]))
+    return pa.array(rests, "binary")
+
+
+def remove_repeated_words(docs: DataFrame, words: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without passages of ``words`` words or more that occur more than once, however
+    many bytes they have; rows of which nothing but white space is left go. Words are runs
+    without ASCII white space."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for whole in batches:
+            for batch in slices(whole, most=4 << 20):
+                coded = pa.array([codes(text.as_py()) for text in batch.column("text")], "binary")
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coded], ["doc_id", "text"])
+
+    coded = id_and_text(docs, id_col, text_col).mapInArrow(code, "doc_id long, text binary")
+    cut = cut_texts(coded, CODE * words, bounds=True).select(F.col("text_sha256").alias("_cut"), F.col("rest").alias("_bounds"))
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    whole = docs.withColumn("_sha256", _codes_sha256(text))
+    return whole.join(cut, F.col("_sha256") == F.col("_cut"), "left") \
+        .withColumn("_rest", _without_words(text, "_bounds").cast("string")) \
+        .withColumn(text_col, F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(F.col("_rest"))) \
+        .where(F.col("_cut").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
