@@ -17,10 +17,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = near_copies.near_copy_groups(docs)
-    others = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    A document without an id gets one from its text, above those of all others, so that it is
+    told from others without."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), from_text))
+    groups = near_copies.near_copy_groups(keyed, id_col="_key")
+    others = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_passages_of_over_fifty_words_are_cut_however_short(spark):
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
     want = [f"{_words('c', 9)}\n{_words('d', 9)}", _words("é", 9), f"{_words('f', 9)} ", *texts[3:5], " one", "two ", None]
     assert got == {n: (t, None if t is None else len(t)) for n, t in enumerate(want)}
+
+
+def test_near_copies_without_an_id_are_dropped(spark):
+    one, two, three = _words("a", 90), _words("b", 90), _words("c", 90)
+    rows = [(5, one), (None, one), (None, one + " end"), (None, two), (None, two), (None, two + " end"), (None, three), (None, None)]
+    docs = spark.createDataFrame([(n, t, len(t or "")) for n, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(got) == 4 and {(5, one), (None, three), (None, None)} < set(got)
+    assert sum(t in (two, two + " end") for _, t in got) == 1
