@@ -10,6 +10,9 @@
 * ``packing``       best-fit packing of documents into training sequences
 * ``token_files``   token ids in ORC files
 * ``warc``          WARC archives, written and assembled again
+* ``negatives``     hard negatives for pairs of like vectors
+* ``conversations`` faults of conversations and their cheapest repair
+* ``languages``     languages of texts by hyperdimensional profiles
 * ``queries``       the jobs over a folder of input tables
 
 Every operator takes and returns DataFrames; the numeric work runs in numpy on

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,3 +44,24 @@ def list_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The flat values of a list column and the n + 1 offsets of its rows."""
     offsets = column.offsets.to_numpy()
     return column.values.to_numpy(zero_copy_only=False), offsets
+
+
+def map_rows(table: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str,
+             rows: int = 4096, most: int = 16 << 20) -> DataFrame:
+    """``table.mapInArrow`` for a function that makes one row after another. They are sent in
+    batches of at most ``rows``, or of about ``most`` characters."""
+    fields = T.StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def batches(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in make(given):
+            held.append(row)
+            size += sum(len(value) for value in row if isinstance(value, str))
+            if len(held) == rows or size > most:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), arrow, strict=True)], schema=arrow)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), arrow, strict=True)], schema=arrow)
+
+    return table.mapInArrow(batches, fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import (
     byte_bpe,
+    languages,
     main_text,
     near_copies,
     neighbours,
@@ -83,3 +84,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those whose language is known."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    learned = languages.learn_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, learned).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
