@@ -173,15 +173,17 @@ def score_documents(docs: DataFrame, model: tuple[WordVectors, Network], least:
 
 
 def keep_good(docs: DataFrame, model: tuple[WordVectors, Network], least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, as they are, whose text scores at least ``least``."""
+    """The rows of ``docs``, as they are, whose text scores at least ``least``. NULL and empty
+    texts are scored as texts without words. Only the texts are sent to Python, and only the
+    decisions come back."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def good(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, network = shared.value
-        for batch in batches:
-            texts = batch.column(batch.schema.names.index(text_col)).to_pylist()
-            inputs = [words.pool(t or "") for t in texts]
-            good = network.probabilities(np.array(inputs).reshape(-1, SIZE)) >= least
-            yield batch.filter(pa.array(good))
+        for column in texts:
+            parts = slices(pa.RecordBatch.from_arrays([column], ["text"]))
+            inputs = [words.pool(t or "") for part in parts for t in part["text"].to_pylist()]
+            yield pa.array(network.probabilities(np.array(inputs).reshape(-1, SIZE)) >= least)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(good(F.col(text_col)))
