@@ -9,9 +9,15 @@ from tripscope.llm import near_copies, packing, quality, repeats
 from tripscope.session import materialize
 from tripscope.sources.tables import read_table
 
+#: Rows that Spark hands to Python at a time. Its default of 10,000 is meant for short rows.
+ROWS_AT_A_TIME = 1000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    From here on the session hands fewer rows at a time to Python, as documents can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_A_TIME)
     model = quality.fit(docs, read_table(spark, data_dir, "labels"))
     return quality.keep_good(docs, model)
 
