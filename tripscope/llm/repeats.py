@@ -256,7 +256,7 @@ def document_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def cut_texts(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
-              bounds: bool = False) -> DataFrame:
+              bounds: bool = False, words: bool = False) -> DataFrame:
     """Every distinct text from which something is removed: its ``text_sha256``,
     ``n_removed`` bytes in ``n_spans`` runs, and ``rest``, the bytes that stay.
 
@@ -264,20 +264,25 @@ def cut_texts(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_c
     NULL and texts under ``length`` bytes stay as they are. Nothing of a text that occurs
     on several rows stays. With ``bounds``, ``rest`` has the start and end of each removed run
     as 64-bit integers instead; it is empty for a text that occurs on several rows.
+    With ``words``, texts are first turned into the codes of their words.
     """
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes() if words else bytes
         for whole in batches:
-            for batch in slices(whole):
-                texts = batch.column("text").to_pylist()
+            for batch in slices(whole, most=4 << 20):
+                texts = [codes(t) for t in batch.column("text").to_pylist()]
                 found = list(zip(*(anchors(t, length) for t in texts), strict=True))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id"), pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
                     pa.array([len(t) for t in texts], "int64"), *[pa.array(list(c), pa.list_(pa.int64())) for c in found]],
                     ["doc_id", "text_sha256", "n_bytes", "anchors", "starts", "windows", "times"])
 
-    own = id_and_text(docs, id_col, text_col).where(F.octet_length("text") >= length)
-    anchored = own.mapInArrow(find_anchors, "doc_id long, text_sha256 string, n_bytes long, anchors array<long>, "
-                                            "starts array<long>, windows array<long>, times array<long>")
+    given = id_and_text(docs, id_col, text_col)
+    own = (given.mapInArrow(_as_codes, "doc_id long, text binary") if words else given).where(F.octet_length("text") >= length)
+    # Codes are made in the worker that looks for anchors, so that no task needs two of them.
+    anchored = (given if words else own).mapInArrow(find_anchors, "doc_id long, text_sha256 string, n_bytes long, anchors array<long>, "
+                                            "starts array<long>, windows array<long>, times array<long>") \
+        .where(F.col("n_bytes") >= length)
     texts = materialize(anchored.groupBy("text_sha256").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("source"), F.first("n_bytes").alias("n_bytes"),
         F.first(F.arrays_zip("anchors", "starts", "windows", "times")).alias("stretches"))
@@ -354,6 +359,14 @@ class WordCodes:
         return b"".join(map(known.__getitem__, words))
 
 
+def _as_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = WordCodes()
+    for whole in batches:
+        for batch in slices(whole, most=4 << 20):
+            coded = pa.array([codes(text.as_py()) for text in batch.column("text")], "binary")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coded], ["doc_id", "text"])
+
+
 @F.arrow_udf(StringType())
 def _codes_sha256(texts: pa.Array) -> pa.Array:
     codes = WordCodes()
@@ -383,15 +396,7 @@ def remove_repeated_words(docs: DataFrame, words: int, text_col: str = "text", i
     """``docs`` without passages of ``words`` words or more that occur more than once, however
     many bytes they have; rows of which nothing but white space is left go. Words are runs
     without ASCII white space."""
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
-        for whole in batches:
-            for batch in slices(whole, most=4 << 20):
-                coded = pa.array([codes(text.as_py()) for text in batch.column("text")], "binary")
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coded], ["doc_id", "text"])
-
-    coded = id_and_text(docs, id_col, text_col).mapInArrow(code, "doc_id long, text binary")
-    cut = cut_texts(coded, CODE * words, bounds=True).select(F.col("text_sha256").alias("_cut"), F.col("rest").alias("_bounds"))
+    cut = cut_texts(docs, CODE * words, id_col, text_col, bounds=True, words=True).select(F.col("text_sha256").alias("_cut"), F.col("rest").alias("_bounds"))
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     whole = docs.withColumn("_sha256", _codes_sha256(text))
     return whole.join(cut, F.col("_sha256") == F.col("_cut"), "left") \
