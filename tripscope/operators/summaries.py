@@ -110,9 +110,13 @@ def script_runs(texts: DataFrame, text_col: str = "content", min_len: int = 2, m
     return texts.select(text_col, F.posexplode(kept).alias("pos", "keyword"))
 
 
+def script_run_counts(comments: DataFrame) -> DataFrame:
+    """``keyword`` and ``cnt`` of all script runs in the comment texts."""
+    return script_runs(comments).groupBy("keyword").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def global_word_cloud(comments: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent script runs over all comment texts, ties to the
     smaller keyword. Frequent words combine map-side before the shuffle and the
     top-k is taken per partition before the final merge."""
-    counts = script_runs(comments).groupBy("keyword").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.orderBy(F.desc("cnt"), "keyword").limit(k)
+    return script_run_counts(comments).orderBy(F.desc("cnt"), "keyword").limit(k)

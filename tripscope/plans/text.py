@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions import lexicons
-from tripscope.operators import relate, summaries, text
+from tripscope.operators import relate, segmentation, summaries, text
 from tripscope.operators.lookups import ranked_top
 from tripscope.plans import destinations, reviews
 from tripscope.sources.files import write_bulk_tsv, write_report_csv
@@ -436,3 +436,15 @@ def review_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 5, mi
     """Words learned from the distinct clean review texts (frequent, cohesive
     Chinese n-grams), usable as the segmentation vocabulary."""
     return text.learn_vocabulary(reviews.clean_review_rows(spark, data_dir), min_count=min_count, min_pmi=min_pmi)
+
+
+def comment_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word`` and ``freq`` of all short Chinese runs in the comments."""
+    return summaries.script_run_counts(destinations.comment_load(spark, data_dir)).toDF("word", "freq")
+
+
+def dictionary_segmentation(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None) -> DataFrame:
+    """The most probable words of each distinct clean review text, by a frequency dictionary; by
+    default the one that the comments themselves give."""
+    words = dictionary if dictionary is not None else materialize(comment_dictionary(spark, data_dir), "dictionary")
+    return segmentation.most_probable_words(reviews.clean_review_rows(spark, data_dir), words)
