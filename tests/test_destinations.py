@@ -134,3 +134,29 @@ def test_coerce_columns(spark):
                                "name string, n string, price string, other string")
     got = [tuple(r) for r in feeds.coerce_columns(df, ["name"], ["n"], ["price"]).collect()]
     assert got == [("a", 1200, 3.5, "k"), ("未知", 0, 0.0, None), ("未知", 0, 0.0, "")]
+
+
+def test_huge_values_stop_no_summary(spark):
+    def table(rows, columns):
+        return spark.createDataFrame(rows, columns)
+    when = "crawled_at timestamp_ntz"
+    ranks = feeds.clean_city_ranks(table(
+        [("A", "Paris", f"{2**63 - 1}人去过", "", None), ("A", "Lyon", "5人去过", "", None), ("B", "Rome", "7", "", None)],
+        f"country string, city string, peopleNum string, hotSpot string, {when}"))
+    got = {r.country: tuple(r)[1:] for r in summaries.country_stats(ranks).collect()}
+    assert got == {"A": ("Paris", None, float((2**63 + 4) // 2)), "B": ("Rome", 7, 7.0)}
+    hotels = feeds.clean_hotels_exact(table(
+        [("a", "京", "9" * 29, "4", None), ("b", "京", "9" * 29, "5", None), ("c", "沪", "10.005", "4", None), ("d", "沪", "10", "4.5", None)],
+        f"title string, region string, price string, score string, {when}"))
+    got = {r.region: tuple(r)[1:] for r in summaries.hotel_stats(hotels).collect()}
+    assert got == {"京": (pytest.approx(1e29), 4.5, 2), "沪": (10.0, 4.3, 2)}
+    notes = feeds.clean_travel_notes_exact(table(
+        [("a", "北京", "8" * 30, "3"), ("b", "北京", "8" * 30, "4"), ("c", "上海", "1500", "2")], "title string, destination string, cost_per_person string, trip_days string"))
+    got = {r.destination: tuple(r)[1:] for r in summaries.travel_consumption(notes).collect()}
+    assert got == {"北京": (pytest.approx(8.8888888e29), 3.5, 2), "上海": (1500.0, 2.0, 1)}
+    sales = feeds.ticket_sales(table(
+        [(n, "北京", "8" * 30, str(2**63 - 1), None) for n in "ab"] + [("c", "上海", "88", "12", None)],
+        f"ticket_name string, region string, ticket_price string, sold_count string, {when}"))
+    merged = sales.selectExpr("city", "cast(4 as decimal(38,8)) AS score", "price", "sales", "sales AS strategies")
+    got = {r.city: tuple(r)[1:] for r in summaries.city_attraction_stats(merged).collect()}
+    assert got == {"北京": (2, 4.0, pytest.approx(8.8888888e29), None, None), "上海": (1, 4.0, 88.0, 12, 12)}

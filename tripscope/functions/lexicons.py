@@ -18,20 +18,15 @@ STOPWORDS = (
     "这个", "那个", "这里", "那里", "是", "有", "在", "会", "能", "要",  # pointers and auxiliaries
 )
 
-# What travellers write about under each aspect: places, things, what one does, how it is.
+# Frequent words of the review texts, as ``review_vocabulary`` finds them, sorted by what they are about.
+# For other texts, learn the vocabulary again and pass a lexicon of your own.
 ASPECT_LEXICON = {
-    "食": ("早餐", "午餐", "晚餐", "夜宵", "美食", "小吃", "特色菜", "火锅", "烧烤", "海鲜", "甜品", "饮料", "奶茶",
-          "餐厅", "饭店", "食堂", "大排档", "味道", "口味", "好吃", "难吃", "新鲜", "油腻"),
-    "住": ("酒店", "宾馆", "民宿", "青旅", "度假村", "房间", "床铺", "被子", "浴室", "热水", "空调", "隔音", "噪音",
-          "住宿", "预订", "入住", "退房", "前台", "卫生", "干净", "整洁"),
-    "行": ("交通", "地铁", "公交", "大巴", "高铁", "飞机", "出租车", "自驾", "租车", "骑行", "步行", "索道", "缆车",
-          "游船", "摆渡车", "车站", "停车", "换乘", "路线", "路况", "堵车"),
-    "游": ("景点", "景区", "景色", "风景", "日出", "日落", "云海", "展览", "古迹", "游览", "游玩", "参观", "拍照",
-          "讲解", "导游", "门票", "检票", "排队"),
-    "购": ("购物", "商场", "超市", "商店", "集市", "小摊", "特产", "纪念品", "礼物", "手信", "工艺品", "价格", "便宜",
-          "昂贵", "讲价", "打折", "宰客"),
-    "娱": ("娱乐", "活动", "节目", "演出", "表演", "歌舞", "音乐", "灯光秀", "烟花", "夜景", "酒吧", "节日", "游乐场",
-          "漂流", "温泉"),
+    "食": ("餐厅", "美食", "饭店", "早餐", "午餐", "晚餐", "味道", "小吃", "好吃", "难吃", "口味"),
+    "住": ("酒店", "宾馆", "房间", "住宿", "入住", "卫生", "退房", "噪音", "前台", "干净"),
+    "行": ("交通", "公交", "大巴", "路线", "堵车", "地铁", "自驾", "索道", "缆车", "步行"),
+    "游": ("风景", "景色", "游玩", "拍照", "门票", "游览", "景点", "排队", "导游", "景区"),
+    "购": ("特产", "购物", "价格", "超市", "小摊", "商场", "商店", "纪念品", "礼物", "便宜"),
+    "娱": ("表演", "节目", "娱乐", "活动", "歌舞", "节日", "酒吧", "音乐", "夜景", "演出", "烟花"),
 }
 
 # Everyday travel and opinion words added to the segmentation vocabulary on top

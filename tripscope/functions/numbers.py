@@ -43,6 +43,15 @@ def mean_half_up(total: Column, count: Column, places: int, total_scale: int = 0
     return ratio_half_up(num, den, places)
 
 
+def column_mean(values: Column, count: Column, places: int) -> Column:
+    """The sum of ``values`` (of type ``PARSE_DECIMAL``) by ``count``, exact and rounded half up. Sums of
+    24 digits or more, as a mistyped price can cause, are too large for that and use doubles."""
+    total = F.try_sum(values)
+    exact = mean_half_up(total, count, places, PARSE_SCALE)
+    return F.when(F.abs(total) < F.lit(1e24).cast(PARSE_DECIMAL), exact) \
+        .otherwise(F.round(F.sum(values.cast("double")) / count, places))
+
+
 def decimal_or_null(text: Column) -> Column:
     """Read text as a decimal number (sign, fraction and exponent allowed); NULL if not one."""
     return _try_cast(text, PARSE_DECIMAL)

@@ -1,6 +1,7 @@
 """Destination summaries over the keyed feed tables.
 
-Each summary is one grouping aggregate with exact, half-up rounded means.
+Each summary is one grouping aggregate with exact, half-up rounded means. Totals that don't fit
+into 64 bits are NULL; no single value can make a summary fail.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.lexicons import SCRIPT_RUN_STOPWORDS
-from tripscope.functions.numbers import PARSE_SCALE, mean_half_up, ratio_half_up
+from tripscope.functions.numbers import column_mean, ratio_half_up
 
 # Fragments that mark a crawled "city" as a link, a guide title or a placeholder.
 BLOCKED_CITY_FRAGMENTS = ("http", "攻略", "简介", "Unknown")
 VALID_CITY_PATTERN = "\\A[\\x{4e00}-\\x{9fa5}A-Za-z]{2,10}\\z"
+# Whole numbers are summed in this type.
+WIDE = "decimal(38,0)"
 CHINESE_RUN = "[\\x{4e00}-\\x{9fa5}]+"
 
 
@@ -43,12 +46,12 @@ def country_stats(city_ranks: DataFrame) -> DataFrame:
     valid = valid_city_names(city_ranks)
     return valid.groupBy("country").agg(
         F.min(F.struct((-F.col("visitors")).alias("v"), F.col("city").alias("c"))).alias("_top"),
-        F.sum("visitors").alias("total_visitors"),
+        F.sum(F.col("visitors").cast(WIDE)).alias("total_visitors"),
         F.count(F.lit(1)).alias("_n"),
     ).select(
         "country",
         F.col("_top.c").alias("top_city"),
-        F.col("total_visitors").cast("long").alias("total_visitors"),
+        F.col("total_visitors").try_cast("long").alias("total_visitors"),
         ratio_half_up(F.col("total_visitors"), F.col("_n"), 0).alias("avg_city_heat"),
     )
 
@@ -58,8 +61,8 @@ def hotel_stats(hotels_exact: DataFrame) -> DataFrame:
     mean score (1 place) and hotel count. Zeros from unreadable values count."""
     kept = hotels_exact.where((F.length("region") <= 9) & (F.col("region") != "Unknown"))
     return kept.groupBy("region").agg(
-        mean_half_up(F.sum("price"), F.count(F.lit(1)), 2, PARSE_SCALE).alias("avg_price"),
-        mean_half_up(F.sum("score"), F.count(F.lit(1)), 1, PARSE_SCALE).alias("avg_score"),
+        column_mean(F.col("price"), F.count(F.lit(1)), 2).alias("avg_price"),
+        column_mean(F.col("score"), F.count(F.lit(1)), 1).alias("avg_score"),
         F.count(F.lit(1)).alias("hotel_count"),
     )
 
@@ -79,10 +82,10 @@ def city_attraction_stats(merged_exact: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return rows.groupBy("city").agg(
         n.alias("spot_count"),
-        mean_half_up(F.sum("score"), n, 1, PARSE_SCALE).alias("avg_score"),
-        mean_half_up(F.sum("price"), n, 2, PARSE_SCALE).alias("avg_price"),
-        F.sum("sales").cast("long").alias("total_sales"),
-        F.sum("strategies").cast("long").alias("total_strategies"),
+        column_mean(F.col("score"), n, 1).alias("avg_score"),
+        column_mean(F.col("price"), n, 2).alias("avg_price"),
+        F.sum(F.col("sales").cast(WIDE)).try_cast("long").alias("total_sales"),
+        F.sum(F.col("strategies").cast(WIDE)).try_cast("long").alias("total_strategies"),
     )
 
 
@@ -92,8 +95,8 @@ def travel_consumption(notes_exact: DataFrame) -> DataFrame:
     kept = filter_labels(notes_exact, "destination", 2, 9, ("未知",))
     n = F.count(F.lit(1))
     return kept.groupBy("destination").agg(
-        mean_half_up(F.sum("cost"), n, 2, PARSE_SCALE).alias("avg_cost"),
-        mean_half_up(F.sum("days"), n, 1, PARSE_SCALE).alias("avg_days"),
+        column_mean(F.col("cost"), n, 2).alias("avg_cost"),
+        column_mean(F.col("days"), n, 1).alias("avg_days"),
         n.alias("note_count"),
     )
 
