@@ -396,6 +396,7 @@ def aspect_scores_from_p(groups: DataFrame, tags: DataFrame, occ: DataFrame, sca
 # ------------------------------------------------------------------- periods
 
 PERIOD_SETS = (["y", "m"], ["y"], [])
+ALL_TIME = ([],)
 
 
 def period_groups(reviews: DataFrame, key: str, sums: dict[str, Column], text: str = "comment") -> DataFrame:
@@ -414,13 +415,14 @@ def period_star_sums() -> dict[str, Column]:
     return {"star_sum": F.sum("star"), "pos": F.count_if(F.col("star") >= 4)}
 
 
-def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment") -> DataFrame:
+def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment",
+                         periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
     """Per scenic_id, word and period (month, year with NULL month, all time with
     both NULL): occurrences, reviews containing the word and the sign of the star
     votes over occurrences. ``groups`` comes from :func:`period_groups` with
     :func:`period_vote_sums`, keyed by scenic_id."""
     joined = groups.join(occ, key)
-    sets = [["scenic_id", "word", *s] for s in PERIOD_SETS]
+    sets = [["scenic_id", "word", *s] for s in periods]
     agg = joined.groupingSets(sets, "scenic_id", "word", "y", "m").agg(
         F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
         F.sum("n").cast("long").alias("doc_count"),
@@ -430,7 +432,8 @@ def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment"
 
 
 def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
-                            sep: str = ",", key: str = "comment") -> DataFrame:
+                            sep: str = ",", key: str = "comment",
+                            periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
     """Per scenic_id, aspect and period: mean star (2 places), tagged reviews,
     percent of them with star >= 4 (2 places) and the top ``k`` words (NULL when
     the period's tagged reviews have no tokens). ``groups`` comes from
@@ -438,7 +441,7 @@ def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame,
     tagged = groups.join(tags, key)
     # Years and months are never NULL below the grouping, so -1 marks a rolled-up level.
     period_keys = [F.coalesce(F.col("y"), F.lit(-1)).alias("py"), F.coalesce(F.col("m"), F.lit(-1)).alias("pm")]
-    scores = tagged.groupingSets([["scenic_id", "aspect_name", *s] for s in PERIOD_SETS],
+    scores = tagged.groupingSets([["scenic_id", "aspect_name", *s] for s in periods],
                                  "scenic_id", "aspect_name", "y", "m").agg(
         F.sum("star_sum").alias("_s"), F.sum("n").alias("_n"), F.sum("pos").alias("_pos"))
     scored = scores.select(
@@ -447,7 +450,7 @@ def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame,
         F.col("_n").cast("int").alias("comment_count"),
         mean_half_up(F.lit(100) * F.col("_pos"), F.col("_n"), 2).cast("decimal(5,2)").alias("positive_ratio"))
     counts = tagged.join(occ, key).groupingSets(
-        [["scenic_id", "aspect_name", "word", *s] for s in PERIOD_SETS],
+        [["scenic_id", "aspect_name", "word", *s] for s in periods],
         "scenic_id", "aspect_name", "word", "y", "m").agg(
         F.sum(F.col("n") * F.col("occ")).alias("cnt"))
     counts = counts.select("scenic_id", "aspect_name", "word", "cnt", *period_keys)

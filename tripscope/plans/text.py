@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions import lexicons
-from tripscope.operators import relate, segmentation, summaries, text
+from tripscope.operators import dashboard, relate, segmentation, summaries, text
 from tripscope.operators.lookups import ranked_top
 from tripscope.plans import destinations, reviews
 from tripscope.sources.files import write_bulk_tsv, write_report_csv
@@ -448,3 +448,19 @@ def dictionary_segmentation(spark: SparkSession, data_dir: str, dictionary: Data
     default the one that the comments themselves give."""
     words = dictionary if dictionary is not None else materialize(comment_dictionary(spark, data_dir), "dictionary")
     return segmentation.most_probable_words(reviews.clean_review_rows(spark, data_dir), words)
+
+
+def attraction_dashboard_documents(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
+    """A document for each attraction: its latest months, aspect scores and top words."""
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
+    ids, _ = _geography(spark, data_dir)
+    occurrences = run.occurrences("star")
+    aspects = text.aspect_scores_by_period(_period_groups(run, ids, True, text.period_star_sums()), run.tags(), occurrences,
+                                           key=KEY, periods=text.ALL_TIME)
+    cloud = text.word_cloud_by_period(_period_groups(run, ids, False, text.period_vote_sums()), occurrences, KEY, text.ALL_TIME)
+    return dashboard.attraction_documents(*[read_table(spark, data_dir, t) for t in ("scenic_spot", "review_fact")], aspects, cloud)
+
+
+def run_attraction_dashboard_documents(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the documents, replacing those of an earlier run."""
+    attraction_dashboard_documents(spark, data_dir).write.mode("overwrite").parquet(out_path)
