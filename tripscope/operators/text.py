@@ -415,49 +415,72 @@ def period_star_sums() -> dict[str, Column]:
     return {"star_sum": F.sum("star"), "pos": F.count_if(F.col("star") >= 4)}
 
 
+def monthly_word_sums(groups: DataFrame, occ: DataFrame, key: str = "comment") -> DataFrame:
+    """Per scenic_id, word, year ``y`` and month ``m``: occurrences, reviews containing the word and the
+    star ``votes`` over occurrences. Such sums add up, over time, regions and batches of reviews.
+    ``groups`` comes from :func:`period_groups` with :func:`period_vote_sums`, keyed by scenic_id."""
+    return groups.join(occ, key).groupBy("scenic_id", "word", "y", "m").agg(
+        F.sum(F.col("n") * F.col("occ")).alias("frequency"), F.sum("n").alias("doc_count"),
+        F.sum(F.col("votes") * F.col("occ")).alias("votes"))
+
+
+def word_cloud_of_months(months: DataFrame, owner: Sequence[str], periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
+    """Monthly word sums added up per ``owner``, word and period (month, year with NULL month, all
+    time with both NULL), with the sign of the votes as ``sentiment``."""
+    agg = months.groupingSets([[*owner, "word", *s] for s in periods], *owner, "word", "y", "m").agg(
+        F.sum("frequency").cast("long").alias("frequency"), F.sum("doc_count").cast("long").alias("doc_count"), F.sum("votes").alias("_v"))
+    return agg.select(*owner, F.col("y").alias("stat_year"), F.col("m").alias("stat_month"), "word",
+                      "frequency", "doc_count", F.signum("_v").cast("int").alias("sentiment"))
+
+
+def monthly_aspect_sums(groups: DataFrame, tags: DataFrame, occ: DataFrame, key: str = "comment") -> tuple[DataFrame, DataFrame]:
+    """Per scenic_id, aspect, year ``y`` and month ``m``: the sum of stars, reviews ``n`` and positive ones
+    ``pos``; and the occurrences ``cnt`` of each word. ``groups`` comes from :func:`period_groups`
+    with :func:`period_star_sums`, keyed by scenic_id."""
+    tagged, month = groups.join(tags, key), ["scenic_id", "aspect_name", "y", "m"]
+    stars = tagged.groupBy(*month).agg(*[F.sum(c).alias(c) for c in ("star_sum", "n", "pos")])
+    return stars, tagged.join(occ, key).groupBy(*month, "word").agg(F.sum(F.col("n") * F.col("occ")).alias("cnt"))
+
+
+def aspect_scores_of_months(stars: DataFrame, counts: DataFrame, owner: Sequence[str], k: int = 10, sep: str = ",",
+                            periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
+    """Monthly aspect sums added up per ``owner``, aspect and period: mean star (2 places), tagged
+    reviews, percent of them with star >= 4 (2 places) and the top ``k`` words (NULL without tokens)."""
+    # Years and months are never NULL below the grouping, so -1 marks a rolled-up level.
+    period_keys = [F.coalesce(F.col("y"), F.lit(-1)).alias("py"), F.coalesce(F.col("m"), F.lit(-1)).alias("pm")]
+    own = [*owner, "aspect_name"]
+    scored = stars.groupingSets([[*own, *s] for s in periods], *own, "y", "m").agg(
+        F.sum("star_sum").alias("_s"), F.sum("n").alias("comment_count"), F.sum("pos").alias("_pos")).select(
+        *own, "y", "m", *period_keys, mean_half_up(F.col("_s"), F.col("comment_count"), 2).alias("score"), "comment_count",
+        mean_half_up(F.lit(100) * F.col("_pos"), F.col("comment_count"), 2).alias("positive_ratio"))
+    words = counts.groupingSets([[*own, "word", *s] for s in periods], *own, "word", "y", "m").agg(F.sum("cnt").alias("cnt")) \
+        .select(*own, "word", "cnt", *period_keys)
+    return scored.join(top_keywords(words, [*own, "py", "pm"], k, sep), [*own, "py", "pm"], "left").select(
+        *owner, F.col("y").alias("stat_year"), F.col("m").alias("stat_month"), "aspect_name", "score", "comment_count", "positive_ratio", "keywords")
+
+
+def by_region(months: DataFrame, geography: DataFrame) -> DataFrame:
+    """Monthly sums of attractions as those of their regions: ``level`` (city or province) and
+    ``region_id`` instead of scenic_id. Where a region isn't known, that level is left out."""
+    regions = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_id").cast("long").alias("region_id"))
+                                  for level in ("city", "province")]))
+    return months.join(geography, "scenic_id").select(*months.columns, regions.alias("_r")).where("_r.region_id IS NOT NULL") \
+        .select("_r.*", *[c for c in months.columns if c != "scenic_id"])
+
+
 def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment",
                          periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
-    """Per scenic_id, word and period (month, year with NULL month, all time with
-    both NULL): occurrences, reviews containing the word and the sign of the star
-    votes over occurrences. ``groups`` comes from :func:`period_groups` with
-    :func:`period_vote_sums`, keyed by scenic_id."""
-    joined = groups.join(occ, key)
-    sets = [["scenic_id", "word", *s] for s in periods]
-    agg = joined.groupingSets(sets, "scenic_id", "word", "y", "m").agg(
-        F.sum(F.col("n") * F.col("occ")).cast("long").alias("frequency"),
-        F.sum("n").cast("long").alias("doc_count"),
-        F.sum(F.col("votes") * F.col("occ")).alias("_v"))
-    return agg.select("scenic_id", F.col("y").alias("stat_year"), F.col("m").alias("stat_month"), "word",
-                      "frequency", "doc_count", F.signum("_v").cast("int").alias("sentiment"))
+    """The word cloud of each scenic_id by period. Reviews are reduced to months first."""
+    return word_cloud_of_months(monthly_word_sums(groups, occ, key), ["scenic_id"], periods)
 
 
 def aspect_scores_by_period(groups: DataFrame, tags: DataFrame, occ: DataFrame, k: int = 10,
                             sep: str = ",", key: str = "comment",
                             periods: Sequence[Sequence[str]] = PERIOD_SETS) -> DataFrame:
-    """Per scenic_id, aspect and period: mean star (2 places), tagged reviews,
-    percent of them with star >= 4 (2 places) and the top ``k`` words (NULL when
-    the period's tagged reviews have no tokens). ``groups`` comes from
-    :func:`period_groups` with :func:`period_star_sums`, keyed by scenic_id."""
-    tagged = groups.join(tags, key)
-    # Years and months are never NULL below the grouping, so -1 marks a rolled-up level.
-    period_keys = [F.coalesce(F.col("y"), F.lit(-1)).alias("py"), F.coalesce(F.col("m"), F.lit(-1)).alias("pm")]
-    scores = tagged.groupingSets([["scenic_id", "aspect_name", *s] for s in periods],
-                                 "scenic_id", "aspect_name", "y", "m").agg(
-        F.sum("star_sum").alias("_s"), F.sum("n").alias("_n"), F.sum("pos").alias("_pos"))
-    scored = scores.select(
-        "scenic_id", "aspect_name", "y", "m", *period_keys,
-        mean_half_up(F.col("_s"), F.col("_n"), 2).try_cast("decimal(3,2)").alias("score"),
-        F.col("_n").cast("int").alias("comment_count"),
-        mean_half_up(F.lit(100) * F.col("_pos"), F.col("_n"), 2).cast("decimal(5,2)").alias("positive_ratio"))
-    counts = tagged.join(occ, key).groupingSets(
-        [["scenic_id", "aspect_name", "word", *s] for s in periods],
-        "scenic_id", "aspect_name", "word", "y", "m").agg(
-        F.sum(F.col("n") * F.col("occ")).alias("cnt"))
-    counts = counts.select("scenic_id", "aspect_name", "word", "cnt", *period_keys)
-    words = top_keywords(counts, ["scenic_id", "aspect_name", "py", "pm"], k, sep)
-    out = scored.join(words, ["scenic_id", "aspect_name", "py", "pm"], "left")
-    return out.select("scenic_id", F.col("y").alias("stat_year"), F.col("m").alias("stat_month"),
-                      "aspect_name", "score", "comment_count", "positive_ratio", "keywords")
+    """The aspect scores of each scenic_id by period. Reviews are reduced to months first."""
+    scores = aspect_scores_of_months(*monthly_aspect_sums(groups, tags, occ, key), ["scenic_id"], k, sep, periods)
+    types = {"score": "decimal(3,2)", "comment_count": "int", "positive_ratio": "decimal(5,2)"}
+    return scores.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
 def with_p_sum(groups: DataFrame, scores: DataFrame, default: float | None = None,

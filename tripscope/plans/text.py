@@ -464,3 +464,31 @@ def attraction_dashboard_documents(spark: SparkSession, data_dir: str, words: Wo
 def run_attraction_dashboard_documents(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the documents, replacing those of an earlier run."""
     attraction_dashboard_documents(spark, data_dir).write.mode("overwrite").parquet(out_path)
+
+
+def monthly_word_sums(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
+    """Word sums of each attraction and month, which later ones can be added to."""
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
+    groups = _period_groups(run, _geography(spark, data_dir)[0], False, text.period_vote_sums())
+    return text.monthly_word_sums(groups, run.occurrences("star"), KEY)
+
+
+def regional_word_cloud(spark: SparkSession, data_dir: str, months: DataFrame | None = None) -> DataFrame:
+    """Word clouds of cities and provinces by month, year and all time, from the monthly sums of
+    their attractions."""
+    sums = monthly_word_sums(spark, data_dir) if months is None else months
+    return text.word_cloud_of_months(text.by_region(sums, _geography(spark, data_dir)[1]), ["level", "region_id"])
+
+
+def run_regional_word_cloud(spark: SparkSession, data_dir: str, sums_path: str, out_path: str) -> None:
+    """Add the monthly sums of new reviews to those in ``sums_path`` and write the word clouds of all."""
+    monthly_word_sums(spark, data_dir).write.mode("append").parquet(sums_path)
+    regional_word_cloud(spark, data_dir, spark.read.parquet(sums_path)).write.mode("overwrite").parquet(out_path)
+
+
+def regional_aspect_scores(spark: SparkSession, data_dir: str, words: WordLists = WORDS) -> DataFrame:
+    """Aspect scores of cities and provinces by month, year and all time; every review weighs the same."""
+    run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
+    ids, geography = _geography(spark, data_dir)
+    sums = text.monthly_aspect_sums(_period_groups(run, ids, True, text.period_star_sums()), run.tags(), run.occurrences("star"), KEY)
+    return text.aspect_scores_of_months(*[text.by_region(s, geography) for s in sums], ["level", "region_id"])
