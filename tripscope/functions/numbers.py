@@ -74,18 +74,24 @@ def kept_number_or_zero(text: Column, keep: str = "0-9.") -> Column:
     return F.coalesce(_try_cast(kept, PARSE_DECIMAL), F.lit(0).cast(PARSE_DECIMAL))
 
 
+def kept_double(text: Column) -> Column:
+    """The digits and dots of a text read as one number; NULL if they are none."""
+    return _try_cast(F.regexp_replace(text, "[^0-9.]", ""), "double")
+
+
 def digits_long_or_zero(text: Column) -> Column:
     """The digits of the text as one whole number; 0 when there are none."""
     digits = F.regexp_replace(text, "[^0-9]", "")
     return F.coalesce(_try_cast(digits, "long"), F.lit(0).cast("long"))
 
 
-def amount(text: Column) -> Column:
+def amount(text: Column, type_name: str = "double") -> Column:
     """The first number in a text, read as it is meant: ``-3.5元`` is -3.5, ``1,200`` is 1200, ``1.2万`` is
-    12000 and ``免费`` (free) is 0. NULL if there is none, or if it has several points."""
+    12000 and ``免费`` (free) is 0. NULL if there is none, if it has several points, or if it doesn't fit
+    into the type."""
     number = r"(-?)(?<![0-9.])([0-9][0-9.]*)(万?)"
     plain = F.translate(text, ",", "")
     run = F.regexp_extract(plain, number, 2)
     unit = F.when(F.regexp_extract(plain, number, 3) == "", "").otherwise("e4")
-    value = F.concat(F.regexp_extract(plain, number, 1), run, unit).try_cast("double")
-    return F.when(run != "", value).when(plain.contains("免费"), F.lit(0.0))
+    value = F.concat(F.regexp_extract(plain, number, 1), run, unit).try_cast(type_name)
+    return F.when(run != "", value).when(plain.contains("免费"), F.lit(0).cast(type_name))

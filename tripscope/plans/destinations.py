@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripscope.operators import feeds, summaries
+from tripscope.operators import feeds, measures, summaries
 from tripscope.operators.keyed import upsert_keyed
 from tripscope.session import scratch_path
 from tripscope.sources.files import read_tagged_files
@@ -92,6 +92,12 @@ def global_word_cloud(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
     return summaries.global_word_cloud(comment_load(spark, data_dir), k)
 
 
+def unit_aware_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures of the destination summaries with units and signs read as meant."""
+    return measures.measured_summaries(*[read_table(spark, data_dir, name) for name in (
+        "city_rank_feed", "hotel_feed", "attraction_feed", "ticket_feed", "guide_feed", "note_feed")])
+
+
 SUMMARIES = {
     "global": country_city_stats,
     "hotel": hotel_region_stats,

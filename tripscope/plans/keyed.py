@@ -1,4 +1,4 @@
-"""Hotel snapshots in a wide-column store: encoding, decoding, upserts and keys."""
+"""Hotels and attractions in a wide-column store: encoding, decoding, upserts and keys."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.functions.numbers import digits_long_or_zero, kept_double
 from tripscope.operators import feeds, keyed
 from tripscope.sources.tables import read_table
 
@@ -52,6 +53,54 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.cells_to_rows(cells, HOTEL_CELLS).select("rowkey", "name", "price", "score")
 
 
+#: Feeds of attractions: where the place and the name stand, and the columns that become cells.
+ATTRACTION_FEEDS = {
+    "attraction_feed": ("city", "spot_name", ("city", "star")),
+    "ticket_feed": ("region", "ticket_name", ("ticket_price", "sold_count")),
+    "guide_feed": ("city_name", "spot_name", ("guide_count",)),
+}
+
+
+def raw_attraction_cells(feeds_by_name: dict[str, DataFrame]) -> DataFrame:
+    """Cells of the attraction feeds as crawlers write them: row key place_name, raw texts, NULL as
+    empty, the feed as family and the crawl time as version."""
+    stacked = None
+    for family, feed in feeds_by_name.items():
+        place, name, columns = ATTRACTION_FEEDS[family]
+        cells = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.coalesce(F.col(c), F.lit("")).alias("value"))
+                          for c in columns])
+        rows = feed.where(F.col(name).isNotNull()).select(
+            F.concat_ws("_", F.coalesce(F.col(place), F.lit(feeds.UNKNOWN_CITY)), F.col(name)).alias("rowkey"),
+            F.lit(family).alias("family"), F.explode(cells).alias("c"), F.col("crawled_at").alias("version"))
+        rows = rows.select("rowkey", "family", "c.*", "version")
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
+def stored_attractions(cells: DataFrame) -> DataFrame:
+    """Typed attraction rows from stored cells, one for each row key.
+
+    A city that is missing, blank or unknown is taken from the row key. A star style such as
+    ``width:90%`` is out of 100 and becomes a score out of 5. Numbers that are missing or can't be
+    read are 0."""
+    raw = keyed.cells_to_rows(cells, {(family, c): c for family, (_, _, columns) in ATTRACTION_FEEDS.items() for c in columns})
+    city = F.btrim(F.col("city"), F.lit("".join(map(chr, range(33)))))
+    placed = keyed.fill_place_from_key(raw.withColumn("city", F.nullif(city, F.lit(""))), "city")
+    zero = F.lit(0.0)
+    width = F.regexp_replace("star", "[^0-9]", "").try_cast("double") / 20
+    return placed.select(
+        "rowkey", "city",
+        F.coalesce(F.when(F.col("star").contains("width"), width).otherwise(kept_double(F.col("star"))), zero).alias("score"),
+        F.coalesce(kept_double(F.col("ticket_price")), zero).alias("price"),
+        digits_long_or_zero(F.col("sold_count")).alias("sales"),
+        digits_long_or_zero(F.col("guide_count")).alias("strategies"))
+
+
+def stored_attraction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of all attraction feeds read back into one repaired row for each attraction."""
+    return stored_attractions(raw_attraction_cells({name: read_table(spark, data_dir, name) for name in ATTRACTION_FEEDS}))
+
+
 def hotel_upsert(feed: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Snapshot of hotels crawled before ``cutoff`` with the later crawl applied as
     a batch carrying only region, name, price and crawl time."""

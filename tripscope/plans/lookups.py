@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.operators import lookups, relational
+from tripscope.operators import lookups, relational, search_index
 from tripscope.plans import destinations
 from tripscope.sources.tables import read_table
 
@@ -71,9 +71,39 @@ def city_search(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWO
 
 def federated_search(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """One keyword over attractions, destinations and cities."""
-    return lookups.federated_search(read_table(spark, data_dir, "scenic_spot"),
-                                    destinations.destination_consumption(spark, data_dir),
-                                    destinations.city_attraction_stats(spark, data_dir), keyword)
+    return lookups.federated_search(*_searched(spark, data_dir), keyword)
+
+
+def _searched(spark: SparkSession, data_dir: str):
+    return (read_table(spark, data_dir, "scenic_spot"), destinations.destination_consumption(spark, data_dir),
+            destinations.city_attraction_stats(spark, data_dir))
+
+
+def federated_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of everything that the keyword search can return."""
+    return search_index.postings(search_index.search_entries(*_searched(spark, data_dir)))
+
+
+def run_search_index(spark: SparkSession, data_dir: str, out_dir: str, previous_dir: str | None = None) -> None:
+    """Write the search index: ``postings``, and ``entries`` with a version of each.
+
+    ``previous_dir`` is the ``out_dir`` of an earlier run; then only entries that are new or have
+    changed are taken apart again. It can't be the folder that is written."""
+    out = out_dir.rstrip("/")
+    entries = search_index.with_version(search_index.search_entries(*_searched(spark, data_dir)))
+    if previous_dir is None:
+        rows = search_index.postings(entries)
+    else:
+        stored = [spark.read.parquet(f"{previous_dir.rstrip('/')}/{part}") for part in ("postings", "entries")]
+        rows = search_index.updated_postings(*stored, entries)
+    search_index.in_term_order(rows).write.mode("errorifexists").parquet(f"{out}/postings")
+    entries.drop("terms").write.mode("errorifexists").parquet(f"{out}/entries")
+
+
+def indexed_search(spark: SparkSession, data_dir: str, index_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The same rows as ``federated_search``, found by the index that ``run_search_index`` wrote."""
+    postings = spark.read.parquet(f"{index_dir.rstrip('/')}/postings")
+    return search_index.indexed_search(postings, *_searched(spark, data_dir), keyword)
 
 
 def attraction_trend_months(spark: SparkSession, data_dir: str, scenic_id: int = 1,
@@ -132,5 +162,3 @@ def approx_attraction_reviewers(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of review price per attraction."""
     return relational.approx_price_quantiles(read_table(spark, data_dir, "review_fact"))
-
-
