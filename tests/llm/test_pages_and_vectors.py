@@ -108,3 +108,22 @@ def test_approximate_search_finds_nine_in_ten(spark):
     assert all(abs(r.score - values[r.query_id] @ values[r.vec_id]) < 1e-12 for r in got)
     few = table.where("id < 3")
     assert neighbours.nearest_neighbours(few, few, 20).count() == 6
+
+
+def test_queries_that_meet_too_few_vectors_are_compared_with_all(spark):
+    values = np.random.default_rng(3).standard_normal((700, 8))
+    table = _table(spark, values)
+    got = neighbours.nearest_neighbours(table, table.where("id < 3"), 690).collect()
+    ranked = {n: [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == n] for n in range(3)}
+    assert ranked == {n: [v for v, _ in _best(values, n, 690)] for n in range(3)}
+
+
+def test_a_larger_table_is_seen_in_smaller_part():
+    shares = []
+    for rows in (2000, 50000):
+        values = np.random.default_rng(4).standard_normal((rows, 16))
+        tables = neighbours.Tables(values[:4096], 20, rows)
+        row, bucket = tables.probes(values[:100])
+        sizes = np.bincount(tables.buckets(values).ravel(), minlength=neighbours.TABLES * len(tables.slots))
+        shares.append(np.bincount(row, sizes[bucket]).mean() / rows)
+    assert shares[1] < 0.8 * shares[0]

@@ -4,14 +4,15 @@ A table hashes a vector by a few random projections, each cut into slots of equa
 (p-stable hashing). For a query, the chance that a neighbour at a typical distance lies in a
 given slot follows from the normal distribution. Buckets are visited in the order of that
 chance until a table is likely enough to have shown the neighbour. What the tables find is
-merged and ranked by the exact measure.
+merged and ranked by the exact measure. Tables have more buckets the more vectors there are, so
+that a query sees a smaller share of a larger table.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from tripscope.llm.vectors import CANDIDATES, QUERIES, best_in_blocks, in_blocks, matrix
 from tripscope.session import materialize
 
-TABLES, PROJECTIONS = 2, 4
+TABLES = 2
+#: Vectors in a bucket, on average. Beyond 4 ** MOST_PROJECTIONS buckets they become larger.
+BUCKET_ROWS, MOST_PROJECTIONS = 128, 10
 #: Slots of a projection, in standard deviations of the projected vectors; the outer ones are open.
 EDGES = np.array([-0.9, 0.0, 0.9])
 #: Chance of a neighbour to be found, over all tables.
-SUCCESS = 0.97
+SUCCESS = 0.95
 #: Vectors, by hash of id, from which spread and typical distances are measured.
 FIT_ROWS = 4096
 
@@ -35,11 +38,12 @@ class Tables:
 
     def __init__(self, sample: np.ndarray, k: int, rows: int, seed: int = 7):
         random = np.random.default_rng(seed)
+        self.projections = min(max(round(math.log(max(rows, 1) / BUCKET_ROWS, len(EDGES) + 1)), 0), MOST_PROJECTIONS)
         self.centre = sample.mean(0)
-        self.directions = random.standard_normal((TABLES, PROJECTIONS, sample.shape[1]))
+        self.directions = random.standard_normal((TABLES, self.projections, sample.shape[1]))
         self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
         at = (sample - self.centre) @ self.directions.reshape(-1, sample.shape[1]).T
-        self.spread = np.maximum(at.std(0), 1e-12).reshape(TABLES, PROJECTIONS)
+        self.spread = np.maximum(at.std(0), 1e-12).reshape(TABLES, self.projections)
         # The share of the sample that is as near as the k-th of all rows is; at least the nearest.
         products = sample[:256] @ sample.T
         place = max(1, round(k * len(sample) / max(rows, 1)))
@@ -49,7 +53,7 @@ class Tables:
         self.pull = float(np.clip(np.median(kth / norms[:256]), 0, 1))
         self.rest = math.sqrt(max(float(np.median(norms)) * (1 - self.pull ** 2), 1e-12))
         self.wanted = 1 - (1 - SUCCESS) ** (1 / TABLES)
-        self.slots = np.array(list(itertools.product(range(len(EDGES) + 1), repeat=PROJECTIONS)))
+        self.slots = np.array(list(itertools.product(range(len(EDGES) + 1), repeat=self.projections)), dtype=np.int8)
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Projections in standard deviations: vector, table, projection."""
@@ -58,18 +62,18 @@ class Tables:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
         slots = np.searchsorted(EDGES, self.places(vectors))
-        own = slots @ (len(EDGES) + 1) ** np.arange(PROJECTIONS)[::-1]
+        own = slots @ (len(EDGES) + 1) ** np.arange(self.projections)[::-1]
         return own + np.arange(TABLES) * len(self.slots)
 
     def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and bucket of every visit, as many as give the wanted chance."""
         deviation = self.rest / math.sqrt(vectors.shape[1]) / self.spread
         below = (EDGES - self.pull * self.places(vectors)[..., None]) / deviation[..., None]
-        normal = 0.5 * (1 + np.vectorize(math.erf)(below / math.sqrt(2)))
+        normal = 0.5 * (1 + np.vectorize(math.erf, otypes=[float])(below / math.sqrt(2)))
         ends = np.zeros((*normal.shape[:-1], 1))
         chance = np.diff(np.concatenate([ends, normal, ends + 1], axis=-1), axis=-1)
         whole = np.ones((*chance.shape[:2], len(self.slots)))
-        for p in range(PROJECTIONS):
+        for p in range(self.projections):
             whole *= chance[:, :, p, self.slots[:, p]]
         order = np.argsort(-whole, axis=-1)
         sums = np.cumsum(np.take_along_axis(whole, order, -1), axis=-1)
@@ -82,8 +86,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     probes meet: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``id`` and ``vector``. All vectors are in the index; zero vectors take no
-    part; a query's own id is left out; ties go to the smaller id. Up to a block of vectors,
-    every query sees all of them.
+    part; a query's own id is left out; ties go to the smaller id. Queries whose probes meet fewer
+    than ``k`` vectors are compared with all.
     """
     def nonzero(table: DataFrame) -> DataFrame:
         return table.where(F.exists("vector", lambda x: x != 0))
@@ -94,24 +98,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tables = Tables(sample, k, rows)
-    if rows <= CANDIDATES:
-        tables.wanted = 2.0
 
-    def enter(batches: Iterator[pa.RecordBatch], visit: bool) -> Iterator[pa.RecordBatch]:
+    def own_buckets(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(values)), TABLES), tables.buckets(values).ravel()
+
+    def all_buckets(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the first table, which hold every vector once."""
+        return np.repeat(np.arange(len(values)), len(tables.slots)), np.tile(np.arange(len(tables.slots)), len(values))
+
+    # Chances of all buckets are computed at once for so many vectors.
+    most = max(1, min(512, (1 << 20) // len(tables.slots)))
+
+    def enter(batches: Iterator[pa.RecordBatch], places: Callable) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                values = matrix(part["vector"])
-                if visit:
-                    row, bucket = tables.probes(values)
-                else:
-                    bucket = tables.buckets(values)
-                    row, bucket = np.repeat(np.arange(len(values)), bucket.shape[1]), bucket.ravel()
+            for at in range(0, batch.num_rows, most):
+                part = batch.slice(at, most)
+                row, bucket = places(matrix(part["vector"]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket, "int64"), pa.array(np.zeros(len(row))), part["id"].take(pa.array(row)),
                     part["vector"].take(pa.array(row))], ["key", "place", "id", "vector"])
 
     schema = "key long, place double, id long, vector array<double>"
-    index = vectors.select("id", "vector").mapInArrow(lambda b: enter(b, visit=False), schema)
-    visits = nonzero(queries).select("id", "vector").mapInArrow(lambda b: enter(b, visit=True), schema)
-    return best_in_blocks(in_blocks(visits, QUERIES), in_blocks(index, CANDIDATES), k)
+    index = in_blocks(vectors.select("id", "vector").mapInArrow(lambda b: enter(b, own_buckets), schema), CANDIDATES)
+    asked = nonzero(queries).select("id", "vector")
+
+    def search(some: DataFrame, places: Callable) -> DataFrame:
+        return best_in_blocks(in_blocks(some.mapInArrow(lambda b: enter(b, places), schema), QUERIES), index, k)
+
+    found = materialize(search(asked, tables.probes), "neighbours")
+    enough = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= min(k, rows))
+    short = asked.join(enough, asked["id"] == enough["query_id"], "left_anti")
+    if short.isEmpty():
+        return found
+    return found.join(enough, "query_id", "left_semi").unionByName(search(short, all_buckets))
