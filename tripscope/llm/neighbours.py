@@ -24,7 +24,7 @@ from tripscope.session import materialize
 
 TABLES = 2
 #: Vectors in a bucket, on average. Beyond 4 ** MOST_PROJECTIONS buckets they become larger.
-BUCKET_ROWS, MOST_PROJECTIONS = 128, 10
+BUCKET_ROWS, MOST_PROJECTIONS = 512, 10
 #: Slots of a projection, in standard deviations of the projected vectors; the outer ones are open.
 EDGES = np.array([-0.9, 0.0, 0.9])
 #: Chance of a neighbour to be found, over all tables.

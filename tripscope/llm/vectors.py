@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block: what one numpy product takes at a time.
 CANDIDATES, QUERIES = 2048, 256
+#: Results that a task holds back, to merge those of the same query before they are shuffled.
+HELD_BACK = 1 << 18
 
 
 def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -52,6 +54,18 @@ def in_blocks(rows: DataFrame, most: int) -> DataFrame:
             gather, "key long, low double, high double, places array<double>, ids array<long>, vectors array<double>")
 
 
+def best_of(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``k`` different results of each query among ``(query, id, score)`` arrays."""
+    asked, ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.lexsort((ids, -scores, asked))
+    asked, ids, scores = asked[order], ids[order], scores[order]
+    new = np.ones(len(asked), bool)
+    new[1:] = (asked[1:] != asked[:-1]) | (ids[1:] != ids[:-1])
+    asked, ids, scores = asked[new], ids[new], scores[new]
+    keep = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+    return asked[keep], ids[keep], scores[keep]
+
+
 def best_in_blocks(queries: DataFrame, candidates: DataFrame, k: int,
                    worth: Callable[[np.ndarray, float, float], np.ndarray] | None = None) -> DataFrame:
     """The ``k`` largest inner products of each query with candidates of the same key:
@@ -61,6 +75,23 @@ def best_in_blocks(queries: DataFrame, candidates: DataFrame, k: int,
     a block's lowest and highest place which queries have to look into it.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        size = 0
+        for found in compare(batches):
+            held.append(found)
+            size += len(found[0])
+            if size > HELD_BACK:
+                held = [best_of(held, k)]
+                if 2 * len(held[0][0]) > HELD_BACK:
+                    yield results(held.pop())
+                size = len(held[0][0]) if held else 0
+        if held:
+            yield results(best_of(held, k))
+
+    def results(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(part) for part in found], ["query_id", "vec_id", "score"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for n in range(batch.num_rows):
                 asked, ids, places = (np.asarray(batch[c][n].values) for c in ("asked", "ids", "places"))
@@ -78,12 +109,7 @@ def best_in_blocks(queries: DataFrame, candidates: DataFrame, k: int,
                 row, column = np.nonzero((scores >= least[:, None] - 1e-9) & (scores > -np.inf))
                 # Summed pair by pair: a matrix product rounds differently from block to block.
                 exact = (left[row] * right[column]).sum(1)
-                order = np.lexsort((ids[column], -exact, row))
-                row, column, exact = row[order], column[order], exact[order]
-                keep = np.arange(len(row)) - np.searchsorted(row, row) < k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(asked[row[keep]]), pa.array(ids[column[keep]]), pa.array(exact[keep])],
-                    ["query_id", "vec_id", "score"])
+                yield best_of([(asked[row], ids[column], exact)], k)
 
     asked = queries.select("key", F.col("ids").alias("asked"), "places", F.col("vectors").alias("queries"))
     pairs = asked.join(candidates.select("key", "low", "high", "ids", "vectors"), "key")
