@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators import facts
 from tripscope.plans.reviews import clean_review_rows
+from tripscope.session import intermediate_tables
 from tripscope.sources.tables import read_table
 
 
@@ -15,6 +16,7 @@ def review_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.new_facts(loadable, read_table(spark, data_dir, "review_fact"))
 
 
+@intermediate_tables()
 def run_review_fact_load(spark: SparkSession, data_dir: str, out_dir: str, stored_path: str | None = None) -> int:
     """Load the crawled reviews and return how many facts were added.
 

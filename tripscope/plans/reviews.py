@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import relate, reports, reviews
 from tripscope.sources.files import write_bulk_tsv, write_report_csv
+from tripscope.session import intermediate_tables
 from tripscope.sources.tables import read_table
 
 REVIEW_FEED_COLUMNS = ("spot_name", "review_time", "star", "review_text")
@@ -150,6 +151,7 @@ def run_rating_reports(spark: SparkSession, clean_path: str, out_dir: str,
                          f"{out}/star_of_attraction", single_file=True)
 
 
+@intermediate_tables()
 def run_attraction_dimension(spark: SparkSession, clean_path: str, out_path: str) -> None:
     """Write the attraction dimension as CSV with a header."""
     write_report_csv(attraction_dimension(spark.read.parquet(clean_path)), out_path)

@@ -23,7 +23,7 @@ from tripscope.operators.lookups import ranked_top
 from tripscope.plans import destinations, reviews
 from tripscope.sources.files import write_bulk_tsv, write_report_csv
 from tripscope.sources.jdbc import write_jdbc
-from tripscope.session import materialize
+from tripscope.session import intermediate_tables, materialize
 from tripscope.sources.tables import read_table
 
 KEY = "text_key"
@@ -141,6 +141,7 @@ def sentiment_scoring(spark: SparkSession, data_dir: str, words: WordLists = WOR
     return sentiment_scores(reviews.clean_review_rows(spark, data_dir), words=words)
 
 
+@intermediate_tables()
 def run_sentiment_model_fit(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Fit the model and save it (Parquet) for later scoring."""
     sentiment_model_fit(spark, data_dir).write.mode("overwrite").parquet(out_path)
@@ -190,6 +191,7 @@ def aspect_scores_by_stars(spark: SparkSession, data_dir: str, words: WordLists
     return star_aspect_scores(clean, TextRun(clean, words))
 
 
+@intermediate_tables()
 def run_star_profile_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None,
                          jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
                          words: WordLists = WORDS) -> None:
@@ -211,6 +213,7 @@ def run_star_profile_job(spark: SparkSession, data_dir: str, out_dir: str, as_of
             write_jdbc(written, jdbc_url, name, jdbc_properties)
 
 
+@intermediate_tables()
 def run_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str, words: WordLists = WORDS) -> None:
     """Headerless TSV bulk-load files with the row key first: reviews,
     aspect rows keyed ``scenic_id_aspect`` and word rows keyed ``scenic_id_word``."""
@@ -265,6 +268,7 @@ def aspect_scores_one_to_five(spark: SparkSession, data_dir: str, words: WordLis
     return occurrence_aspect_scores(clean, read_table(spark, data_dir, "scenic_spot"), TextRun(clean, words))
 
 
+@intermediate_tables()
 def run_occurrence_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
                                attractions: DataFrame | None = None, as_of: dt.date | None = None,
                                words: WordLists = WORDS) -> int:
@@ -325,6 +329,7 @@ def aspect_scores_zero_to_five(spark: SparkSession, data_dir: str, words: WordLi
     return review_aspect_scores(clean, TextRun(clean, words))
 
 
+@intermediate_tables()
 def run_review_profile_job(spark: SparkSession, data_dir: str, out_dir: str,
                            as_of: dt.date | None = None, words: WordLists = WORDS) -> None:
     """Write the review-profile word cloud and 0-5 aspect scores (with ids) as CSV."""
@@ -461,6 +466,7 @@ def attraction_dashboard_documents(spark: SparkSession, data_dir: str, words: Wo
     return dashboard.attraction_documents(*[read_table(spark, data_dir, t) for t in ("scenic_spot", "review_fact")], aspects, cloud)
 
 
+@intermediate_tables()
 def run_attraction_dashboard_documents(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the documents, replacing those of an earlier run."""
     attraction_dashboard_documents(spark, data_dir).write.mode("overwrite").parquet(out_path)
@@ -480,6 +486,7 @@ def regional_word_cloud(spark: SparkSession, data_dir: str, months: DataFrame |
     return text.word_cloud_of_months(text.by_region(sums, _geography(spark, data_dir)[1]), ["level", "region_id"])
 
 
+@intermediate_tables()
 def run_regional_word_cloud(spark: SparkSession, data_dir: str, sums_path: str, out_path: str) -> None:
     """Add the monthly sums of new reviews to those in ``sums_path`` and write the word clouds of all."""
     monthly_word_sums(spark, data_dir).write.mode("append").parquet(sums_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators import travellers
-from tripscope.session import materialize
+from tripscope.session import intermediate_tables, materialize
 from tripscope.sources.tables import read_table
 
 
@@ -20,6 +20,7 @@ def traveller_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
     return travellers.recommendations(facts, materialize(travellers.companions(facts), "companions"), n)
 
 
+@intermediate_tables()
 def run_traveller_recommendations(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the recommendations, replacing those of an earlier run."""
     traveller_recommendations(spark, data_dir).write.mode("overwrite").parquet(out_path)

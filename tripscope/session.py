@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written against. Adaptive execution
 # re-plans joins from runtime sizes (broadcasting only sides measured below the
@@ -52,14 +55,42 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tripscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "intermediate"):
+#: Tables written since the innermost ``intermediate_tables`` began.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within this block when it ends, also by an error.
+
+    Results that read them have to be written or collected before. Works as a decorator, too::
+
+        with intermediate_tables():
+            text.aspect_scores_by_stars(spark, folder).write.parquet(target)
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, path in written:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as a Parquet table below the shared folder and return a
     DataFrame reading it back.
 
     For intermediate tables that several later steps read (a token table feeding
     a model, its scores and word clouds): they are computed once, survive the
     loss of executors, cut the lineage, and later plans start from columnar
-    files with statistics instead of recomputing."""
+    files with statistics instead of recomputing. The table stays until the cluster clears the
+    folder, or until the end of :func:`intermediate_tables`."""
     path = scratch_path(df.sparkSession, name)
+    written = _written.get()
+    if written is not None:
+        written.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
