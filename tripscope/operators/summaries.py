@@ -123,3 +123,21 @@ def global_word_cloud(comments: DataFrame, k: int = 100) -> DataFrame:
     smaller keyword. Frequent words combine map-side before the shuffle and the
     top-k is taken per partition before the final merge."""
     return script_run_counts(comments).orderBy(F.desc("cnt"), "keyword").limit(k)
+
+
+def approx_word_cloud(comments: DataFrame, k: int = 100, tolerance: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """About the ``k`` most frequent script runs with counts that are off by at most ``tolerance``.
+
+    Each task keeps a summary of at most ``tracked`` words, however many there are, and only these
+    summaries are merged. Their error is a share of all words, so where counts are too flat for the
+    tolerance, all words are counted after all."""
+    runs = script_runs(comments).select("keyword")
+    found = runs.agg(F.call_function("approx_top_k", F.col("keyword"), F.lit(k), F.lit(tracked)).alias("top"),
+                     F.count("keyword").alias("total")).first()
+    rows = [(item["item"], item["count"]) for item in found["top"] or []]
+    # A summary of m counters errs by at most 3.5 / m of the total, and leaves out words within that error.
+    error = 3.5 * found["total"] / tracked
+    least = min(count for _, count in rows) if len(rows) == k else 0
+    if 2 * error > tolerance * least:
+        return global_word_cloud(comments, k)
+    return comments.sparkSession.createDataFrame(rows, "keyword string, cnt long")

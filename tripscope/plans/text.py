@@ -406,12 +406,8 @@ def top_words(spark: SparkSession, data_dir: str, scenic_id: int | None = None,
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The top words of all comments with their counts.
-
-    Counting combines map-side, so the shuffle carries at most one row per
-    distinct word per task and the top-k is merged from per-partition top-k
-    lists; the counts are exact, which is within any tolerance."""
-    return summaries.global_word_cloud(destinations.comment_load(spark, data_dir), k)
+    """About the top words of all comments, with counts to 1 %, from summaries of fixed size."""
+    return summaries.approx_word_cloud(destinations.comment_load(spark, data_dir), k)
 
 
 def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5, test_fold: int = 0) -> DataFrame:
