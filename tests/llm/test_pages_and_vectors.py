@@ -127,3 +127,18 @@ def test_a_larger_table_is_seen_in_smaller_part():
         sizes = np.bincount(tables.buckets(values).ravel(), minlength=neighbours.TABLES * len(tables.slots))
         shares.append(np.bincount(row, sizes[bucket]).mean() / rows)
     assert shares[1] < 0.8 * shares[0]
+
+
+def test_neither_vectors_nor_queries_are_sent_whole_to_all_executors(spark):
+    rows = spark.range(40).selectExpr("id % 2 AS key", "0D AS place", "id", "array(1D * id, 2D) AS vector")
+    blocks = vectors.in_blocks(rows, 8)
+    best = vectors.best_in_blocks(blocks, blocks, 3)
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+    assert [r.vec_id for r in best.where("query_id = 2").orderBy("rank").collect()] == [38, 36, 34]
+
+
+def test_a_query_enters_a_region_once_for_all_its_buckets():
+    bucket = np.array([0, 31, 32, 5, 70, 64])
+    row, region, bits = neighbours._in_regions(np.array([0, 0, 0, 1, 1, 1]), bucket)
+    assert list(zip(row, region, bits)) == [(0, 0, 2.0 ** 31 + 1), (0, 1, 1.0), (1, 0, 32.0), (1, 2, 65.0)]
+    assert [list(neighbours._visited(bits, low, low)) for low in (0.0, 31.0)] == [[True, True, False, True], [True, False, False, False]]
