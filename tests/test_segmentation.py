@@ -70,3 +70,11 @@ def test_a_dictionary_of_half_a_million_words(spark):
     texts = ["".join(random.Random(n).choices(letters, k=60)) for n in range(40)]
     table = spark.createDataFrame([(t,) for t in texts], "comment string")
     check(segmentation.most_probable_words(table, dictionary).collect(), texts, words)
+
+
+def test_runs_are_not_sent_whole_to_all_executors(spark):
+    texts = spark.range(3).selectExpr("concat(repeat('天地人', cast(id AS int)), ' 山水') AS comment")
+    dictionary = spark.createDataFrame([("天地", 4), ("山水", 2)], "word string, freq long")
+    words = segmentation.most_probable_words(texts, dictionary)
+    assert "Broadcast" not in words._jdf.queryExecution().executedPlan().toString()
+    check(words.collect(), ["天地人" * n + " 山水" for n in range(3)], {"天地": 4, "山水": 2})
