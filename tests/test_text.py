@@ -405,3 +405,10 @@ def test_word_lists_change_a_job(spark, sf_dir, out_dir):
     assert kept in got and left_out not in got
     assert not {w for w in got if w in VOCAB} - {kept}
     assert {r["aspect_name"] for r in plan.aspect_tagging(spark, sf_dir, words).collect()} == {"one"}
+
+
+def test_vocabulary_counts_its_n_grams_once(spark):
+    comments = spark.createDataFrame([(f"天地 天地。{n} 人山人海",) for n in range(6)], "comment string")
+    learned = ops.learn_vocabulary(comments, min_pmi=0.5)
+    assert "regexp_extract_all" not in learned._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.word, r.cnt) for r in learned.collect()} >= {("天地", 12), ("人山人海", 6)}

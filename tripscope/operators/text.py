@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tripscope.functions.numbers import mean_half_up
 from tripscope.functions.text import WHITESPACE_CLASS, py_strip
+from tripscope.session import materialize
 
 CJK = "\\x{4e00}-\\x{9fff}"
 PROFILES = ("star", "occurrence", "review")
@@ -229,8 +230,8 @@ def learn_vocabulary(texts: DataFrame, text_col: str = "comment", min_len: int =
     of cutting ``w`` into ``a`` and ``b``, with ``T`` the number of Chinese
     characters. Returns ``(word, cnt, pmi)``.
 
-    All n-gram counting is a map-side-combined aggregate; the split checks join
-    the count table with itself on the parts."""
+    All n-gram counting is a map-side-combined aggregate. Its result is stored, without what is
+    too rare to be a word or part of one; the split checks join it with itself on the parts."""
     runs = F.regexp_extract_all(F.col(text_col), F.lit(f"[{CJK}]+"), 0)
     distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
 
@@ -241,7 +242,9 @@ def learn_vocabulary(texts: DataFrame, text_col: str = "comment", min_len: int =
     def grams(run: Column) -> Column:
         return F.flatten(F.array(*[grams_of_length(run, n) for n in range(1, max_len + 1)]))
     all_grams = distinct.select(F.explode(F.flatten(F.transform(runs, grams))).alias("g"))
-    counts = all_grams.groupBy("g").agg(F.count(F.lit(1)).alias("cnt"))
+    # A part occurs wherever its word does, so at least as often.
+    counts = materialize(all_grams.groupBy("g").agg(F.count(F.lit(1)).alias("cnt"))
+                         .where((F.col("cnt") >= min_count) | (F.length("g") == 1)), "n-grams")
     chars = counts.where(F.length("g") == 1)
     total = chars.agg(F.sum("cnt")).scalar()
     candidates = counts.where(F.length("g").between(min_len, max_len) & (F.col("cnt") >= min_count))
