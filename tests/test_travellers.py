@@ -161,3 +161,11 @@ def test_ticket_links_without_attractions(spark):
     tickets = spark.createDataFrame([("京", "塔门票"), ("京", ""), (None, "塔"), ("京", None)], "region string, ticket_name string")
     none = spark.createDataFrame([], "region string, scenic_name string, scenic_id long")
     assert {tuple(r) for r in offers.ticket_links(tickets, none).collect()} == {("京", "塔门票", None, None), ("京", "", None, None), (None, "塔", None, None)}
+
+
+def test_numbers_of_reviewers_are_joined_to_visits_not_to_pairs(spark):
+    facts = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (2, 8), (2, 9), (3, 9)], "user_id long, scenic_id long")
+    found = travellers.companions(facts)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+    assert {tuple(r) for r in found.collect()} == {(7, 1, 8, 2, 2), (7, 2, 9, 1, 2), (8, 1, 7, 2, 2), (8, 2, 9, 1, 2), (9, 1, 7, 1, 2), (9, 2, 8, 1, 2)}

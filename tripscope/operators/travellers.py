@@ -28,7 +28,10 @@ def shared_reviewers(visits: DataFrame, block: int = BLOCK) -> DataFrame:
         "user_id", "n", F.pmod(F.xxhash64("scenic_id"), "n").cast("int").alias("own")).agg(F.collect_list("scenic_id").alias("ids"))
     left = blocks.select("user_id", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("n") - 1)).alias("j"), F.col("ids").alias("one"))
     right = blocks.select("user_id", F.explode(F.sequence(F.lit(0), "own")).alias("i"), F.col("own").alias("j"), F.col("ids").alias("other"))
-    pairs = left.join(right, ["user_id", "i", "j"]).select("i", "j", F.explode("one").alias("x"), "other") \
+    # Blocks are small and their pairs many. With a number given, Spark doesn't put them together into a few tasks.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = [side.repartition(tasks, "user_id", "i", "j") for side in (left, right)]
+    pairs = left.join(right.hint("merge"), ["user_id", "i", "j"]).select("i", "j", F.explode("one").alias("x"), "other") \
         .select("i", "j", "x", F.explode("other").alias("y")).where("i < j OR x < y")
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("shared"))
 
@@ -38,12 +41,14 @@ def companions(facts: DataFrame, k: int = 10) -> DataFrame:
     fewer reviewers first where that is equal: ``scenic_id``, ``rank``, ``companion_id``, ``shared``
     and ``travellers``, the companion's own number of reviewers."""
     visits = visited_attractions(facts)
-    pairs = shared_reviewers(visits)
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("scenic_id"), F.col("b").alias("companion_id")),
-                                          F.struct(F.col("b").alias("scenic_id"), F.col("a").alias("companion_id")))).alias("p"), "shared")
-    travellers = visits.groupBy(F.col("scenic_id").alias("companion_id")).agg(F.count("*").alias("travellers"))
+    travellers = visits.groupBy("scenic_id").agg(F.count("*").alias("travellers"))
+    # Each attraction brings its number along: there are far fewer visits than pairs to join it to.
+    pairs = shared_reviewers(visits.join(travellers, "scenic_id").select("user_id", F.struct("scenic_id", "travellers").alias("scenic_id")))
+    both = pairs.select("shared", F.explode(F.array(*[
+        F.struct(F.col(one)["scenic_id"].alias("scenic_id"), F.col(other)["scenic_id"].alias("companion_id"), F.col(other)["travellers"].alias("travellers"))
+        for one, other in (("a", "b"), ("b", "a"))])).alias("p"))
     order = Window.partitionBy("scenic_id").orderBy(F.desc("shared"), "travellers", "companion_id")
-    return both.select("p.*", "shared").join(travellers, "companion_id") \
+    return both.select("p.*", "shared") \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("scenic_id", "rank", "companion_id", "shared", "travellers")
 
