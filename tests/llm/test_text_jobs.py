@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -174,3 +175,12 @@ def test_quality_on_held_out_documents(spark, none):
     assert np.mean([r.predicted == int(r.doc_id % 3 > 0) for r in held]) > 0.95
     unlabelled = quality.fit(docs, labels.where("false"))
     assert quality.score_documents(none, unlabelled).count() == 0
+
+
+def test_shards_stay_small():
+    half = repeats.SHARD_BYTES // 2
+    sizes = [(1, 0, half - 9), (1, 0, half - 9), (2, 0, 20), (2, 1, half), (3, 0, 3 * half), (4, 0, half), (5, 0, 5)]
+    rows = [(anchor, part, bytes(size)) for anchor, part, size in sizes]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some, strict=True)], ["anchor", "part", "data"])
+               for some in (rows[:1], rows[1:5], rows[5:])]
+    assert list(repeats._shards(iter(batches))) == [rows[:2], rows[2:4], rows[4:5], rows[5:]]
