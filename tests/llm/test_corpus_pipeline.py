@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tripscope.llm import repeats
 
 SCHEMA = "doc_id long, text string, n_chars int"
 
@@ -22,6 +23,14 @@ def test_passages_of_over_fifty_words_are_cut_however_short(spark):
     assert got == {n: (t, None if t is None else len(t)) for n, t in enumerate(want)}
 
 
+def test_passages_are_cut_with_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(n, f"{_words('a', 60)} {n}", 300) for n in range(3)], SCHEMA)
+    repeats.remove_repeated_words(docs, 51).explain()
+    plan = capsys.readouterr().out
+    between = plan[plan.index("ArrowEvalPython [_without_words"):plan.index("ArrowEvalPython [_codes_sha256")]
+    assert plan.count("ArrowEvalPython") == 2 and "Exchange" in between
+
+
 def test_near_copies_without_an_id_are_dropped(spark):
     one, two, three = _words("a", 90), _words("b", 90), _words("c", 90)
     rows = [(5, one), (None, one), (None, one + " end"), (None, two), (None, two), (None, two + " end"), (None, three), (None, None)]
