@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -65,6 +66,22 @@ def test_byte_bpe_equals_library(docs, rows, none):
         assert np.frombuffer(bpe.encode(text), "<i4").tolist() == own.encode_ordinary(text)
 
 
+def test_byte_bpe_does_little_for_each_new_word():
+    ranks = byte_bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    bpe, rng = byte_bpe.ByteBpe(ranks), random.Random(7)
+    # Words made up for this test, so that hardly any comes twice.
+    text = " ".join("".join(rng.choices(["th", "er", "on", "an", "re", "ea", "nd", "ing", "st", "ly"], k=5)) for _ in range(20_000))
+    calls = Counter()
+    sys.setprofile(lambda frame, event, _: calls.update([event]))
+    try:
+        ids = bpe.encode(text)
+    finally:
+        sys.setprofile(None)
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert np.frombuffer(ids, "<i4").tolist() == own.encode_ordinary(text)
+    assert calls["call"] + calls["c_call"] < 55 * 20_000, calls
+
+
 def _word_ids(rows, end):
     words = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
     return [(i, [*words.encode(t or "", add_special_tokens=False).ids, end]) for i, t in rows]
