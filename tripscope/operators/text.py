@@ -148,7 +148,8 @@ def tokenize(texts: DataFrame, vocabulary: Iterable[str], stopwords: Iterable[st
 
 def word_occurrences(tokens: DataFrame, text_col: str = "comment") -> DataFrame:
     """``(text, word, occ)``: how often each word occurs in each distinct text."""
-    return tokens.groupBy(text_col, "word").agg(F.count(F.lit(1)).alias("occ"))
+    # Dealt out by text, they are joined to reviews of the texts without another shuffle.
+    return tokens.repartition(text_col).groupBy(text_col, "word").agg(F.count(F.lit(1)).alias("occ"))
 
 
 # ------------------------------------------------------------------- sentiment
@@ -436,13 +437,24 @@ def word_cloud_of_months(months: DataFrame, owner: Sequence[str], periods: Seque
                       "frequency", "doc_count", F.signum("_v").cast("int").alias("sentiment"))
 
 
-def monthly_aspect_sums(groups: DataFrame, tags: DataFrame, occ: DataFrame, key: str = "comment") -> tuple[DataFrame, DataFrame]:
-    """Per scenic_id, aspect, year ``y`` and month ``m``: the sum of stars, reviews ``n`` and positive ones
-    ``pos``; and the occurrences ``cnt`` of each word. ``groups`` comes from :func:`period_groups`
-    with :func:`period_star_sums`, keyed by scenic_id."""
-    tagged, month = groups.join(tags, key), ["scenic_id", "aspect_name", "y", "m"]
-    stars = tagged.groupBy(*month).agg(*[F.sum(c).alias(c) for c in ("star_sum", "n", "pos")])
-    return stars, tagged.join(occ, key).groupBy(*month, "word").agg(F.sum(F.col("n") * F.col("occ")).alias("cnt"))
+def monthly_aspect_sums(groups: DataFrame, tags: DataFrame, occ: DataFrame, key: str = "comment",
+                        owner: Sequence[str] = ("scenic_id",)) -> tuple[DataFrame, DataFrame]:
+    """Per ``owner``, aspect, year ``y`` and month ``m``: the sum of stars, reviews ``n`` and positive ones
+    ``pos``; and per owner, month and word its occurrences in each aspect's reviews, in a column ``cnt:``
+    and the aspect's name (NULL: none). ``groups`` comes from :func:`period_groups` with
+    :func:`period_star_sums`, keyed by the owner's columns."""
+    month = [*owner, "y", "m"]
+    stars = groups.join(tags, key).groupBy(*month, "aspect_name").agg(*[F.sum(c).alias(c) for c in ("star_sum", "n", "pos")])
+    # A text has several aspects. With a column for each, its words are joined and added up once.
+    names = sorted(row[0] for row in tags.select("aspect_name").distinct().collect())
+    flags = tags.groupBy(key).agg(*[F.count_if(F.col("aspect_name") == a).alias(f"cnt:{a}") for a in names])
+    counts = groups.join(flags, key).join(occ, key).groupBy(*month, "word").agg(
+        *[F.sum(F.when(F.col(_quoted(c)) > 0, F.col("n") * F.col("occ") * F.col(_quoted(c)))).alias(c) for c in flags.columns if c.startswith("cnt:")])
+    return stars, counts
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def aspect_scores_of_months(stars: DataFrame, counts: DataFrame, owner: Sequence[str], k: int = 10, sep: str = ",",
@@ -456,19 +468,28 @@ def aspect_scores_of_months(stars: DataFrame, counts: DataFrame, owner: Sequence
         F.sum("star_sum").alias("_s"), F.sum("n").alias("comment_count"), F.sum("pos").alias("_pos")).select(
         *own, "y", "m", *period_keys, mean_half_up(F.col("_s"), F.col("comment_count"), 2).alias("score"), "comment_count",
         mean_half_up(F.lit(100) * F.col("_pos"), F.col("comment_count"), 2).alias("positive_ratio"))
-    words = counts.groupingSets([[*own, "word", *s] for s in periods], *own, "word", "y", "m").agg(F.sum("cnt").alias("cnt")) \
-        .select(*own, "word", "cnt", *period_keys)
+    by_aspect = [c for c in counts.columns if c.startswith("cnt:")]
+    each = F.array(*[F.struct(F.lit(c.removeprefix("cnt:")).alias("aspect_name"), F.col(_quoted(c)).alias("cnt")) for c in by_aspect]) \
+        if by_aspect else F.array().cast("array<struct<aspect_name:string,cnt:bigint>>")
+    words = counts.groupingSets([[*owner, "word", *s] for s in periods], *owner, "word", "y", "m").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(_quoted(c)).alias(c) for c in by_aspect]) \
+        .select(*owner, "word", *period_keys, F.explode(each).alias("_a")).where("_a.cnt IS NOT NULL").select("*", "_a.*").drop("_a")
     return scored.join(top_keywords(words, [*own, "py", "pm"], k, sep), [*own, "py", "pm"], "left").select(
         *owner, F.col("y").alias("stat_year"), F.col("m").alias("stat_month"), "aspect_name", "score", "comment_count", "positive_ratio", "keywords")
 
 
 def by_region(months: DataFrame, geography: DataFrame) -> DataFrame:
-    """Monthly sums of attractions as those of their regions: ``level`` (city or province) and
-    ``region_id`` instead of scenic_id. Where a region isn't known, that level is left out."""
+    """Monthly sums of attractions as those of their regions, see :func:`by_level`."""
+    return by_level(months.join(geography, "scenic_id").drop("scenic_id"))
+
+
+def by_level(months: DataFrame) -> DataFrame:
+    """Monthly sums with ``city_id`` and ``province_id`` as those of each: ``level`` (city or province) and
+    ``region_id`` instead. Where a region isn't known, that level is left out."""
     regions = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_id").cast("long").alias("region_id"))
                                   for level in ("city", "province")]))
-    return months.join(geography, "scenic_id").select(*months.columns, regions.alias("_r")).where("_r.region_id IS NOT NULL") \
-        .select("_r.*", *[c for c in months.columns if c != "scenic_id"])
+    return months.select("*", regions.alias("_r")).where("_r.region_id IS NOT NULL").select("_r.*", "*") \
+        .drop("_r", "city_id", "province_id")
 
 
 def word_cloud_by_period(groups: DataFrame, occ: DataFrame, key: str = "comment",

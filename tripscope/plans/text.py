@@ -493,5 +493,8 @@ def regional_aspect_scores(spark: SparkSession, data_dir: str, words: WordLists
     """Aspect scores of cities and provinces by month, year and all time; every review weighs the same."""
     run = TextRun(reviews.clean_review_rows(spark, data_dir), words)
     ids, geography = _geography(spark, data_dir)
-    sums = text.monthly_aspect_sums(_period_groups(run, ids, True, text.period_star_sums()), run.tags(), run.occurrences("star"), KEY)
-    return text.aspect_scores_of_months(*[text.by_region(s, geography) for s in sums], ["level", "region_id"])
+    groups = _period_groups(run, ids, True, text.period_star_sums()).join(geography, "scenic_id").drop("scenic_id")
+    # Attractions are added up in their city at once: there are far fewer cities, and their number hardly grows.
+    sums = text.monthly_aspect_sums(groups, run.tags(), run.occurrences("star"), KEY, ["city_id", "province_id"])
+    stored = [materialize(s, f"monthly-{name}") for s, name in zip(sums, ("stars", "words"), strict=True)]
+    return text.aspect_scores_of_months(*[text.by_level(s) for s in stored], ["level", "region_id"])
